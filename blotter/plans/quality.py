@@ -59,10 +59,10 @@ def validate_warehouse_load(raw: DataFrame, star: Star) -> DataFrame:
           for k, n in NULL_COUNT_NAMES.items()],
         F.count_if(F.col("age_group_key") == unknown_age).cast("bigint")
         .alias("rows_mapped_to_unknown_age"))
-    return one_pass.select(
-        _count(raw).alias("raw_rows"), "fact_rows",
-        (_count(raw) - F.col("fact_rows")).alias("row_difference"),
-        *NULL_COUNT_NAMES.values(), "rows_mapped_to_unknown_age")
+    return (one_pass.withColumn("raw_rows", _count(raw))
+            .select("raw_rows", "fact_rows",
+                    (F.col("raw_rows") - F.col("fact_rows")).alias("row_difference"),
+                    *NULL_COUNT_NAMES.values(), "rows_mapped_to_unknown_age"))
 
 
 UNKNOWN_MEMBERS = [("dim_crime", "crime_key", str(S.UNKNOWN_CODE)),

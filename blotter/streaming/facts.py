@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from blotter import schemas as S
 from blotter.functions import normalize_code, occurrence_date
 from blotter.plans.dimensions import AREA_COLS, build_dim_age_group
 from blotter.plans.fact import age_lookup, age_lookup_value, first_reports
-from blotter.plans.warehouse import load_delivery
+from blotter.plans.warehouse import load_delivery, run_concurrently
 from blotter.sinks.tables import (read_batch, read_table, replace_table, table_exists,
                                   write_batch)
 from blotter.streaming.sources import batch_name, check_batch, raw_stream
@@ -32,10 +34,14 @@ def init_star(spark: SparkSession, bands: DataFrame, target: str) -> None:
     """Create an empty star (with its age bands) at `target` unless one is there already."""
     if table_exists(spark, target, "fact_crime"):
         return
-    for table in S.DIMENSIONS[:-1]:
-        replace_table(spark.createDataFrame([], S.STAR_SCHEMAS[table]), target, table)
-    replace_table(build_dim_age_group(bands), target, "dim_age_group")
-    replace_table(spark.createDataFrame([], ARRIVALS_SCHEMA), target, ARRIVALS, ARRIVALS_SCHEMA)
+    writes = {t: partial(replace_table, spark.createDataFrame([], S.STAR_SCHEMAS[t]), target, t)
+              for t in S.DIMENSIONS[:-1]}
+    writes["dim_age_group"] = partial(replace_table, build_dim_age_group(bands), target,
+                                      "dim_age_group")
+    writes[ARRIVALS] = partial(replace_table, spark.createDataFrame([], ARRIVALS_SCHEMA), target,
+                               ARRIVALS, ARRIVALS_SCHEMA)
+    run_concurrently(writes)
+    # The fact goes last: its presence marks the star as initialised.
     replace_table(spark.createDataFrame([], S.FACT_CRIME), target, "fact_crime")
 
 
