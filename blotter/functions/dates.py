@@ -20,15 +20,21 @@ def date_text(col: Column | str) -> Column:
     return F.split_part(c, F.lit(" "), F.lit(1))
 
 
-def occurrence_date(col: Column | str) -> Column:
+def occurrence_date(col: Column | str, strict: bool = False) -> Column:
     """Parse a raw occurrence-date value into a DATE; NULL when missing or not a valid date.
 
     Spark's lenient `M/d/yyyy` parser also accepts 3-digit months and longer years, so the text's
     shape is checked first; the parser then rejects impossible calendar dates such as 02/30.
+    With `strict`, a present value that is no valid date fails the job instead.
     """
     text = date_text(col)
-    return F.when(F.regexp_like(text, F.lit(DATE_TEXT_PATTERN)),
-                  F.try_to_date(text, "M/d/yyyy"))
+    parsed = F.when(F.regexp_like(text, F.lit(DATE_TEXT_PATTERN)),
+                    F.try_to_date(text, "M/d/yyyy"))
+    if not strict:
+        return parsed
+    bad = text.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a valid date: "), text))
+                  .cast("date")).otherwise(parsed)
 
 
 def date_parts(col: Column | str) -> dict[str, Column]:

@@ -41,3 +41,18 @@ def key_with_unknown_member(members: DataFrame, key: str, natural_key: str, memb
                .unionByName(row.withColumn("_sentinel", F.lit(1))))
     one_each = first_by_key(flagged, [natural_key], ["_sentinel"])
     return assign_surrogate_keys(one_each, key, [F.asc("_sentinel"), *order_by]).drop("_sentinel")
+
+
+def absent_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of `incoming` whose key is not in `existing`, compared null-safely (two NULLs match),
+    so loading the same rows twice never adds them twice."""
+    old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys]
+    return incoming.join(old, cond, "left_anti")
+
+
+def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
+                     order_by: Sequence[str]) -> DataFrame:
+    """The rows to append so that `existing` gains each new key once: per new key, the incoming
+    row first in `order_by` order. Existing rows are never changed."""
+    return absent_rows(first_by_key(incoming, keys, order_by), existing, keys)

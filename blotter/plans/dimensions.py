@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from blotter import schemas as S
 from blotter.functions import date_parts, normalize_code, occurrence_date
 from blotter.operators.dominant import dominant_value
-from blotter.operators.keys import assign_surrogate_keys, key_with_unknown_member, max_key
+from blotter.operators.keys import (absent_rows, assign_surrogate_keys, key_with_unknown_member,
+                                   max_key)
 
 
 @dataclass(frozen=True)
@@ -170,18 +171,16 @@ def grow_dimension(table: str, existing: DataFrame, raw: DataFrame) -> DataFrame
     """Members of `raw` whose natural key `existing` lacks, keyed after its largest key in the
     table's natural-key order. Only the new rows are returned."""
     if table == "dim_date":
-        new = date_members(raw).join(existing.select("date_occ"), "date_occ", "left_anti")
+        new = absent_rows(date_members(raw), existing, ["date_occ"])
         keyed = assign_surrogate_keys(new, "date_key", [F.asc("date_occ")],
                                       max_key(existing, "date_key"))
         return _date_attributes(keyed)
     if table == "dim_area":
-        old = existing.select(*[F.col(c).alias(f"_{c}") for c in AREA_COLS])
-        cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in AREA_COLS]
-        new = area_members(raw).join(old, cond, "left_anti")
+        new = absent_rows(area_members(raw), existing, AREA_COLS)
         return assign_surrogate_keys(new, "area_key", area_order(), max_key(existing, "area_key"))
     if table in CODED:
         spec = CODED[table]
-        new = coded_members(raw, spec).join(existing.select(spec.code), spec.code, "left_anti")
+        new = absent_rows(coded_members(raw, spec), existing, [spec.code])
         return assign_surrogate_keys(new, spec.key, [F.asc(spec.code)],
                                      max_key(existing, spec.key))
     raise ValueError(f"{table} does not grow from raw reports")

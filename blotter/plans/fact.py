@@ -22,9 +22,19 @@ def require_report_numbers(raw: DataFrame) -> DataFrame:
     return raw.withColumn("dr_no", guarded.cast("bigint"))
 
 
-def first_reports(raw: DataFrame) -> DataFrame:
-    """One raw row per dr_no: its earliest-landed version (copies share dr_no and ingested_at)."""
-    return first_by_key(require_report_numbers(raw), ["dr_no"], ["ingested_at"])
+# Raw columns the fact is built from; the four description texts (the widest columns) are not.
+FACT_INPUT = ["dr_no", "ingested_at", "date_occ", "area", "area_name", "rpt_dist_no", "crm_cd",
+              "premis_cd", "weapon_used_cd", "status", *S.FACT_MEASURES]
+
+
+def first_reports(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One raw row per dr_no: its earliest-landed version (copies share dr_no and ingested_at).
+
+    `columns` limits the row to what the caller needs; they are selected before the shuffle, so
+    unused wide text columns never cross the network.
+    """
+    rows = raw if columns is None else raw.select(*columns)
+    return first_by_key(require_report_numbers(rows), ["dr_no"], ["ingested_at"])
 
 
 def age_lookup_value(age) -> F.Column:
@@ -69,4 +79,4 @@ def resolve_keys(reports: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def build_fact(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The fact of `raw` against the (stored) dimensions."""
-    return resolve_keys(first_reports(raw), dims)
+    return resolve_keys(first_reports(raw, FACT_INPUT), dims)

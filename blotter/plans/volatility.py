@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.stats import dispersion, rank_desc, ratio, rounded
+from blotter.operators.stats import dispersion, filter_by_volume, rank_desc, ratio, rounded
 from blotter.plans.warehouse import Star
 
 STATS = ["division", "months", "mean_n", "volatility", "volatility_index", "rank"]
@@ -35,11 +35,8 @@ def monthly_division_counts(star: Star) -> DataFrame:
 
 
 def _division_volume(monthly: DataFrame, min_incidents: int | None) -> DataFrame:
-    if min_incidents is None:
-        return monthly
-    kept = (monthly.groupBy("division").agg(F.sum("n").alias("_total"))
-            .where(F.col("_total") > F.lit(min_incidents)).select("division"))
-    return monthly.join(kept, "division", "left_semi")
+    totals = monthly.groupBy("division").agg(F.sum("n").alias("total"))
+    return filter_by_volume(monthly, totals, ["division"], "total", min_incidents)
 
 
 def division_volatility(monthly: DataFrame, min_incidents: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter import schemas as S
 from blotter.functions import normalize_code, occurrence_date
 from blotter.plans.dimensions import AREA_COLS, build_dim_age_group
-from blotter.plans.fact import age_lookup, age_lookup_value, first_reports
+from blotter.plans.fact import FACT_INPUT, age_lookup, age_lookup_value, first_reports
 from blotter.plans.warehouse import load_delivery, run_concurrently
 from blotter.sinks.tables import (read_batch, read_table, replace_table, table_exists,
                                   write_batch)
@@ -51,7 +51,8 @@ def arrivals(batch: DataFrame, fact_rows: DataFrame, dim_age_group: DataFrame) -
     labels = (age_lookup(dim_age_group)
               .join(dim_age_group.select("age_group_key", "age_group_label"), "age_group_key")
               .select(F.col("value").alias("_age"), "age_group_label"))
-    taken = first_reports(batch).join(fact_rows.select("dr_no"), "dr_no", "left_semi")
+    taken = (first_reports(batch, FACT_INPUT)
+             .join(fact_rows.select("dr_no"), "dr_no", "left_semi"))
     return (taken.withColumn("_age", age_lookup_value(F.col("vict_age")))
             .join(F.broadcast(labels), "_age", "left")
             .select("dr_no", "ingested_at", occurrence_date("date_occ").alias("occ_date"),

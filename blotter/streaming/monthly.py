@@ -41,7 +41,8 @@ def count_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
     check_batch(batch)
     spark = batch.sparkSession
     seen = read_table(spark, target, SEEN, exclude_batch=batch_id, schema=SEEN_SCHEMA)
-    new = first_reports(batch).join(seen, "dr_no", "left_anti")
+    needed = ["dr_no", "ingested_at", "date_occ", "area", "area_name", "rpt_dist_no"]
+    new = first_reports(batch, needed).join(seen, "dr_no", "left_anti")
     write_batch(new.select("dr_no"), target, SEEN, batch_id, SEEN_SCHEMA)
     dated = new.select("area", "area_name", "rpt_dist_no",
                        occurrence_date("date_occ").alias("d"))
