@@ -11,6 +11,7 @@ from blotter.operators.lookups import band_lookup
 
 
 def test_dominant_value_rules(spark):
+    # Codes and descriptions made up for the test.
     rows = [(1, "A"), (1, "A"), (1, "B"),      # most frequent wins
             (2, "B"), (2, "A"),                # tie: smallest text
             (3, None), (3, None), (3, "A"),    # NULL competes and can win

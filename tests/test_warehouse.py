@@ -32,6 +32,7 @@ def test_empty_raw_table(spark, data_dir):
 def test_null_report_number_fails_the_load(spark, data_dir):
     bands = jobs.age_bands(spark, f"{data_dir}/sf0.001")
     raw = jobs.raw_reports(spark, f"{data_dir}/sf0.001").limit(20)
+    # A record with a NULL report number, made up for the test.
     bad = raw.unionByName(raw.limit(1).withColumn("dr_no", F.lit(None).cast("bigint")))
     with pytest.raises(Exception, match="NULL dr_no"):
         build_crime_warehouse(bad, bands, tempfile.mkdtemp(prefix="run-"))
@@ -40,6 +41,7 @@ def test_null_report_number_fails_the_load(spark, data_dir):
 def test_delivery_with_other_columns_is_rejected(spark, data_dir):
     path = tempfile.mkdtemp(prefix="run-") + "/bad"
     raw = jobs.raw_reports(spark, f"{data_dir}/sf0.001")
+    # A delivery with a retyped column, made up for the test.
     raw.withColumn("vict_age", F.col("vict_age").cast("string")).write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_raw(spark, path)
