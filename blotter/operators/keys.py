@@ -43,16 +43,26 @@ def key_with_unknown_member(members: DataFrame, key: str, natural_key: str, memb
     return assign_surrogate_keys(one_each, key, [F.asc("_sentinel"), *order_by]).drop("_sentinel")
 
 
-def absent_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+def absent_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str],
+                small_incoming: bool = False) -> DataFrame:
     """Rows of `incoming` whose key is not in `existing`, compared null-safely (two NULLs match),
-    so loading the same rows twice never adds them twice."""
+    so loading the same rows twice never adds them twice.
+
+    With `small_incoming` (the caller has bounded its size), the incoming keys are broadcast into
+    a semi-join over a scan of the existing keys; only the few keys found come back, so a large
+    `existing` is read once and never shuffled. Otherwise both sides are shuffled on the keys.
+    """
     old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys]
+    if small_incoming:
+        new_keys = F.broadcast(incoming.select(*keys))
+        old = old.join(new_keys, [F.col(f"_old_{k}").eqNullSafe(new_keys[k]) for k in keys],
+                       "left_semi")
     return incoming.join(old, cond, "left_anti")
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                     order_by: Sequence[str]) -> DataFrame:
+                     order_by: Sequence[str], small_incoming: bool = False) -> DataFrame:
     """The rows to append so that `existing` gains each new key once: per new key, the incoming
     row first in `order_by` order. Existing rows are never changed."""
-    return absent_rows(first_by_key(incoming, keys, order_by), existing, keys)
+    return absent_rows(first_by_key(incoming, keys, order_by), existing, keys, small_incoming)

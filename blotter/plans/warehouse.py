@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import schemas as S
 from blotter.plans.dimensions import build_dimensions, grow_dimension
 from blotter.operators.keys import insert_if_absent
+from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import FACT_INPUT, build_fact, require_report_numbers, resolve_keys
 from blotter.sinks.tables import read_batch, read_table, replace_table, table_path, write_batch
 from blotter.sources.raw import check_schema
@@ -105,8 +106,10 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str) -> Star:
     run_concurrently({t: partial(grow, t) for t in GROWING})
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
+    # A delivery's row count bounds its report numbers; Parquet answers it from footers.
+    small = delivery.count() <= BROADCAST_MAX_ROWS
     reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
-                               ["dr_no"], ["ingested_at"])
+                               ["dr_no"], ["ingested_at"], small_incoming=small)
     write_batch(resolve_keys(reports, dims), target, "fact_crime", batch_id)
     return read_star(spark, target)
 

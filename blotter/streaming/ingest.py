@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter import schemas as S
 from blotter.operators.dedupe import distinct_versions
+from blotter.operators.keys import absent_rows
+from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import require_report_numbers
 from blotter.sinks.tables import read_table, table_exists, write_batch
 from blotter.sources.raw import check_schema
@@ -37,7 +39,8 @@ def append_versions(delivery: DataFrame, target: str, batch_id: str) -> None:
     if lo is not None and table_exists(spark, target, HISTORY):
         stored = (read_table(spark, target, HISTORY, exclude_batch=batch_id, schema=S.RAW_SCHEMA)
                   .where(F.col("ingested_at").between(F.lit(lo), F.lit(hi))).select(*VERSION))
-        new = versions.join(stored, VERSION, "left_anti")
+        small = delivery.count() <= BROADCAST_MAX_ROWS
+        new = absent_rows(versions, stored, VERSION, small_incoming=small)
     write_batch(new.sortWithinPartitions("ingested_at"), target, HISTORY, batch_id, S.RAW_SCHEMA)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import occurrence_date
+from blotter.operators.keys import absent_rows
+from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import first_reports
 from blotter.sinks.tables import read_table, replace_table, table_exists, write_batch
 from blotter.streaming.sources import batch_name, check_batch, raw_stream
@@ -42,7 +44,8 @@ def count_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
     spark = batch.sparkSession
     seen = read_table(spark, target, SEEN, exclude_batch=batch_id, schema=SEEN_SCHEMA)
     needed = ["dr_no", "ingested_at", "date_occ", "area", "area_name", "rpt_dist_no"]
-    new = first_reports(batch, needed).join(seen, "dr_no", "left_anti")
+    small = batch.count() <= BROADCAST_MAX_ROWS
+    new = absent_rows(first_reports(batch, needed), seen, ["dr_no"], small_incoming=small)
     write_batch(new.select("dr_no"), target, SEEN, batch_id, SEEN_SCHEMA)
     dated = new.select("area", "area_name", "rpt_dist_no",
                        occurrence_date("date_occ").alias("d"))
