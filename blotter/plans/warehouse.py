@@ -53,12 +53,18 @@ def read_star(spark: SparkSession, target: str) -> Star:
 
 
 def register_tables(spark: SparkSession, target: str, namespace: str) -> None:
-    """Create `namespace` if missing and point its eight tables at the stored folders."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    for table in S.STAR_SCHEMAS:
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
-        spark.catalog.createTable(f"{namespace}.{table}", path=table_path(target, table),
-                                  source="parquet")
+    """Create `namespace` if missing (located at the warehouse folder, so the catalog writes
+    nothing elsewhere) and expose each of the eight tables in it as a view over its stored
+    folder, with the declared columns; the view sees every load folder as soon as it is written.
+    Only these eight names are replaced."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{target}'")
+    for table, schema in S.STAR_SCHEMAS.items():
+        name = f"{namespace}.{table}"
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {name}")
+        cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} "
+                  f"FROM parquet.`{table_path(target, table)}`")
 
 
 def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
