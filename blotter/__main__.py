@@ -14,8 +14,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from blotter import jobs
-from blotter.plans.quality import validate_warehouse_load
-from blotter.plans.warehouse import build_crime_warehouse, load_delivery
+from blotter.plans.quality import full_refresh
+from blotter.plans.warehouse import load_delivery
 from blotter.sources.raw import read_age_bands, read_raw
 
 
@@ -40,10 +40,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"blotter-{args.command}").getOrCreate()
     if args.command == "build":
-        raw = read_raw(spark, args.raw)
-        star = build_crime_warehouse(raw, read_age_bands(spark, args.bands), args.target,
-                                     namespace=args.namespace)
-        validate_warehouse_load(raw, star).show(truncate=False)
+        _, checks = full_refresh(read_raw(spark, args.raw), read_age_bands(spark, args.bands),
+                                 args.target, namespace=args.namespace)
+        checks.show(truncate=False)
     elif args.command == "load":
         load_delivery(read_raw(spark, args.raw), args.target, args.load_id)
     else:

@@ -81,9 +81,9 @@ def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ build and load
 
 def build_crime_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh into a fresh folder; returns the fact as written."""
-    star = build(raw_reports(spark, source_dir), age_bands(spark, source_dir),
-                 new_run_dir(spark, "warehouse"))
+    """Full refresh into a fresh folder, with its load checks; returns the fact as written."""
+    star, _ = quality.full_refresh(raw_reports(spark, source_dir), age_bands(spark, source_dir),
+                                   new_run_dir(spark, "warehouse"))
     return star["fact_crime"]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter import schemas as S
 from blotter.plans.dimensions import CODED
-from blotter.plans.warehouse import Star
+from blotter.plans.warehouse import Star, build_crime_warehouse
 
 NULL_COUNT_NAMES = {"date_key": "date_null", "area_key": "area_null", "crime_key": "crime_null",
                     "premis_key": "premis_null", "weapon_key": "weapon_null",
@@ -131,3 +131,16 @@ def check_unique_keys(star: Star) -> DataFrame:
                                                   "duplicate_values", "null_rows")
              for t, cols in declared_keys()]
     return reduce(DataFrame.unionByName, parts)
+
+
+LOAD_CHECKS = "_load_checks"
+
+
+def full_refresh(raw: DataFrame, bands: DataFrame, target: str,
+                 namespace: str | None = None) -> tuple[Star, DataFrame]:
+    """Full refresh followed by the load checks, which are stored beside the tables in
+    `<target>/_load_checks` (one row per refresh, overwritten by the next) and returned."""
+    star = build_crime_warehouse(raw, bands, target, namespace=namespace)
+    path = f"{target.rstrip('/')}/{LOAD_CHECKS}"
+    validate_warehouse_load(raw, star).coalesce(1).write.mode("overwrite").parquet(path)
+    return star, raw.sparkSession.read.parquet(path)

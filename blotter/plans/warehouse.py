@@ -90,7 +90,8 @@ def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
     return read_star(spark, target)
 
 
-def load_delivery(delivery: DataFrame, target: str, batch_id: str) -> Star:
+def load_delivery(delivery: DataFrame, target: str, batch_id: str,
+                  on_table_written: Callable[[str], None] | None = None) -> Star:
     """Insert-if-absent load of a later delivery into the warehouse at `target`.
 
     Dimensions grow from all delivered rows (re-sent ones included): a natural key already present
@@ -100,7 +101,8 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str) -> Star:
     change. Everything the load adds goes to the `batch=<batch_id>` folders, and the load is
     computed against the tables without those folders, so running it again with the same id (for
     instance after a stop) rewrites the same rows, and loading the same delivery under a new id
-    adds nothing.
+    adds nothing. `on_table_written` is called with each table name once its load folder is
+    written.
     """
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
@@ -109,7 +111,7 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str) -> Star:
         existing = read_table(spark, target, table, exclude_batch=batch_id)
         write_batch(grow_dimension(table, existing, delivery), target, table, batch_id)
 
-    run_concurrently({t: partial(grow, t) for t in GROWING})
+    run_concurrently({t: partial(grow, t) for t in GROWING}, on_table_written)
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
     # A delivery's row count bounds its report numbers; Parquet answers it from footers.
@@ -117,6 +119,8 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str) -> Star:
     reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
                                ["dr_no"], ["ingested_at"], small_incoming=small)
     write_batch(resolve_keys(reports, dims), target, "fact_crime", batch_id)
+    if on_table_written:
+        on_table_written("fact_crime")
     return read_star(spark, target)
 
 

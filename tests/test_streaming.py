@@ -7,6 +7,8 @@ import time
 import pytest
 
 from blotter import jobs
+from blotter.plans import quality
+from blotter.plans.warehouse import read_star
 from blotter.streaming import facts, ingest, monthly
 from blotter.streaming.ingest import read_history
 from tests.compare import normalized
@@ -56,6 +58,9 @@ def test_stream_fact_load_does_not_depend_on_batches(spark, landing):
                                   f"{run}/c", max_files_per_trigger=per_trigger)
         q.awaitTermination()
         out.append(_rows(facts.read_arrivals(spark, f"{run}/t")))
+        star = read_star(spark, f"{run}/t")
+        orphans = quality.check_referential_integrity(star).collect()
+        assert {r.orphan_rows for r in orphans} == {0}
     assert out[0] == out[1]
 
 

@@ -91,3 +91,38 @@ def test_results_ignore_input_partitioning(spark, data_dir):
     a = build_crime_warehouse(raw, bands, tempfile.mkdtemp(prefix="run-"))
     b = build_crime_warehouse(raw.repartition(13, "area"), bands, tempfile.mkdtemp(prefix="run-"))
     assert _contents(a) == _contents(b)
+
+
+class Stop(Exception):
+    pass
+
+
+def test_load_restarted_after_a_stop_ends_like_one_run(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    raw, bands, late = (jobs.raw_reports(spark, src), jobs.age_bands(spark, src),
+                        jobs.late_reports(spark, src))
+    once = tempfile.mkdtemp(prefix="run-")
+    build_crime_warehouse(raw, bands, once)
+    expected = _contents(load_delivery(late, once, "late"))
+    stopped = tempfile.mkdtemp(prefix="run-")
+    build_crime_warehouse(raw, bands, stopped)
+    written = []
+
+    def stop_after_two(table):
+        written.append(table)
+        if len(written) == 2:
+            raise Stop(table)
+
+    with pytest.raises(Stop):
+        load_delivery(late, stopped, "late", on_table_written=stop_after_two)
+    assert _contents(load_delivery(late, stopped, "late")) == expected
+
+
+def test_full_refresh_stores_its_load_checks(spark, data_dir):
+    from blotter.plans.quality import full_refresh
+    src = f"{data_dir}/sf0.001"
+    raw = jobs.raw_reports(spark, src)
+    star, checks = full_refresh(raw, jobs.age_bands(spark, src), tempfile.mkdtemp(prefix="run-"))
+    row = checks.first()
+    assert row.raw_rows == raw.count() and row.fact_rows == star["fact_crime"].count()
+    assert row.row_difference == row.raw_rows - row.fact_rows
