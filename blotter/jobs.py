@@ -378,6 +378,10 @@ def weapon_risk_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.weapon_risk_analysis(warehouse_for(spark, source_dir))
 
 
+def premises_volume_vs_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.premises_volume_vs_risk(warehouse_for(spark, source_dir))
+
+
 def high_volume_premises(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.high_volume_premises(warehouse_for(spark, source_dir))
 
