@@ -22,7 +22,13 @@ def value_profile(df: DataFrame, key: str, value: str) -> DataFrame:
     (key, value) pairs first lets Spark pre-aggregate before any shuffle, and the pick is an
     aggregation too, so a key with very many distinct values is still reduced map-side.
     """
-    pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    return profile_counts(df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")), key, value,
+                          "_n")
+
+
+def profile_counts(pairs: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """`value_profile` from (key, value, count) rows that are already counted."""
+    pairs = pairs.withColumnRenamed(count, "_n") if count != "_n" else pairs
     return (pairs.groupBy(key)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("variants"),
                  _winner(value, "_n").alias("_w"))

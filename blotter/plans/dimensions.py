@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from blotter import schemas as S
 from blotter.functions import date_parts, normalize_code, occurrence_date
-from blotter.operators.dominant import dominant_value
+from blotter.operators.dominant import dominant_value, profile_counts
 from blotter.operators.keys import (absent_rows, assign_surrogate_keys, key_with_unknown_member,
                                    max_key)
+from blotter.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,15 @@ def date_texts(raw: DataFrame) -> DataFrame:
             .select("date_text", occurrence_date("date_text").alias("date_occ")))
 
 
+def dates_of_texts(texts: DataFrame) -> DataFrame:
+    """Distinct valid dates of a column `date_text` of raw date values."""
+    return (texts.select(occurrence_date("date_text").alias("date_occ"))
+            .where(F.col("date_occ").isNotNull()).distinct())
+
+
 def date_members(raw: DataFrame) -> DataFrame:
     """Distinct valid occurrence dates."""
-    return date_texts(raw).where(F.col("date_occ").isNotNull()).select("date_occ").distinct()
+    return dates_of_texts(date_texts(raw).select("date_text"))
 
 
 def area_members(raw: DataFrame) -> DataFrame:
@@ -152,17 +159,80 @@ def build_dim_age_group(bands: DataFrame, validate: bool = True) -> DataFrame:
         {"age_group_label": S.UNKNOWN_LABEL, "age_min": -1, "age_max": -1}, [F.asc("age_min")])
 
 
-def build_dimensions(raw: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
-    """All seven dimensions, in write order."""
-    return {
-        "dim_date": build_dim_date(raw),
-        "dim_area": build_dim_area(raw),
-        "dim_crime": build_dim_crime(raw),
-        "dim_premis": build_dim_premis(raw),
-        "dim_weapon": build_dim_weapon(raw),
-        "dim_status": build_dim_status(raw),
-        "dim_age_group": build_dim_age_group(bands),
+PROFILE_KEYS = ["kind", "key_text", "key_int", *AREA_COLS, "description"]
+
+
+def member_profile(raw: DataFrame) -> DataFrame:
+    """Every dimension member candidate of the raw rows, counted, from one scan.
+
+    Each raw row yields up to six candidates (kind, key, description): its date text, its area
+    triple, and its offence, premises, weapon and normalised status codes with their texts,
+    each only when its key is present. Counting them is one aggregation that Spark reduces
+    within each input partition before the shuffle; the result holds one row per distinct
+    candidate, so its size follows the number of codes, texts, dates and districts, not the
+    number of reports.
+    """
+    none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def candidate(kind, present, key_text=none_s, key_int=none_i, area=(none_i, none_s, none_i),
+                  desc=none_s):
+        return F.when(present, F.struct(
+            F.lit(kind).alias("kind"), key_text.alias("key_text"), key_int.alias("key_int"),
+            area[0].alias("area"), area[1].alias("area_name"), area[2].alias("rpt_dist_no"),
+            desc.alias("description")))
+
+    c = F.col
+    candidates = [
+        candidate("dim_date", c("date_occ").isNotNull(), key_text=c("date_occ")),
+        candidate("dim_area", c("area").isNotNull(), area=(c("area"), c("area_name"),
+                                                          c("rpt_dist_no"))),
+        *[candidate(t, c(spec.code).isNotNull(), key_int=c(spec.code), desc=c(spec.desc))
+          for t, spec in CODED.items() if t != "dim_status"],
+        candidate("dim_status", c("status").isNotNull(), key_text=normalize_code("status"),
+                  desc=c("status_desc")),
+    ]
+    # inline() keeps the expansion inside generated code; absent candidates come out as rows
+    # of NULLs and are dropped before counting.
+    return (raw.select(F.inline(F.array(*candidates))).where(F.col("kind").isNotNull())
+            .groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("rows")))
+
+
+def _coded_from_profile(profile: DataFrame, spec: CodedDimension) -> DataFrame:
+    key = "key_text" if spec.table == "dim_status" else "key_int"
+    pairs = profile.where(F.col("kind") == spec.table).select(
+        F.col(key).alias(spec.code), F.col("description").alias(spec.desc), "rows")
+    return (profile_counts(pairs, spec.code, spec.desc, "rows")
+            .select(F.col(spec.code), F.col("dominant").alias(spec.desc)))
+
+
+def dimensions_from_profile(profile: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions from a `member_profile` (in write order)."""
+    def of(kind: str) -> DataFrame:
+        return profile.where(F.col("kind") == kind)
+
+    dates = dates_of_texts(of("dim_date").select(F.col("key_text").alias("date_text")))
+    dims = {
+        "dim_date": _date_attributes(assign_surrogate_keys(dates, "date_key",
+                                                           [F.asc("date_occ")])),
+        "dim_area": assign_surrogate_keys(of("dim_area").select(*AREA_COLS).distinct(),
+                                          "area_key", area_order()),
     }
+    for table, spec in CODED.items():
+        dims[table] = key_with_unknown_member(
+            _coded_from_profile(profile, spec), spec.key, spec.code,
+            {spec.code: spec.unknown_code, spec.desc: S.UNKNOWN_LABEL}, [F.asc(spec.code)])
+    dims["dim_age_group"] = build_dim_age_group(bands)
+    return dims
+
+
+def build_dimensions(raw: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
+    """All seven dimensions, in write order, from a single scan of the raw rows.
+
+    The member profile is checkpointed (to the session's checkpoint folder) so the seven small
+    builds read it instead of the raw table.
+    """
+    shared_dir(raw.sparkSession)
+    return dimensions_from_profile(member_profile(raw).checkpoint(), bands)
 
 
 # ---------------------------------------------------------------- insert-if-absent growth
