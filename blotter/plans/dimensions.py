@@ -205,21 +205,32 @@ def _coded_from_profile(profile: DataFrame, spec: CodedDimension) -> DataFrame:
             .select(F.col(spec.code), F.col("dominant").alias(spec.desc)))
 
 
-def dimensions_from_profile(profile: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
-    """The seven dimensions from a `member_profile` (in write order)."""
+def members_from_profile(profile: DataFrame) -> dict[str, DataFrame]:
+    """Unkeyed members of the six raw-derived dimensions: valid dates, area triples, and each
+    code with its dominant description."""
     def of(kind: str) -> DataFrame:
         return profile.where(F.col("kind") == kind)
 
-    dates = dates_of_texts(of("dim_date").select(F.col("key_text").alias("date_text")))
+    members = {
+        "dim_date": dates_of_texts(of("dim_date").select(F.col("key_text").alias("date_text"))),
+        "dim_area": of("dim_area").select(*AREA_COLS).distinct(),
+    }
+    for table, spec in CODED.items():
+        members[table] = _coded_from_profile(profile, spec)
+    return members
+
+
+def dimensions_from_profile(profile: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions from a `member_profile` (in write order)."""
+    members = members_from_profile(profile)
     dims = {
-        "dim_date": _date_attributes(assign_surrogate_keys(dates, "date_key",
+        "dim_date": _date_attributes(assign_surrogate_keys(members["dim_date"], "date_key",
                                                            [F.asc("date_occ")])),
-        "dim_area": assign_surrogate_keys(of("dim_area").select(*AREA_COLS).distinct(),
-                                          "area_key", area_order()),
+        "dim_area": assign_surrogate_keys(members["dim_area"], "area_key", area_order()),
     }
     for table, spec in CODED.items():
         dims[table] = key_with_unknown_member(
-            _coded_from_profile(profile, spec), spec.key, spec.code,
+            members[table], spec.key, spec.code,
             {spec.code: spec.unknown_code, spec.desc: S.UNKNOWN_LABEL}, [F.asc(spec.code)])
     dims["dim_age_group"] = build_dim_age_group(bands)
     return dims
@@ -237,20 +248,20 @@ def build_dimensions(raw: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- insert-if-absent growth
 
-def grow_dimension(table: str, existing: DataFrame, raw: DataFrame) -> DataFrame:
-    """Members of `raw` whose natural key `existing` lacks, keyed after its largest key in the
-    table's natural-key order. Only the new rows are returned."""
+def grow_dimension(table: str, existing: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidate members (from `members_from_profile`) whose natural key `existing` lacks, keyed
+    after its largest key in the table's natural-key order. Only the new rows are returned."""
     if table == "dim_date":
-        new = absent_rows(date_members(raw), existing, ["date_occ"])
+        new = absent_rows(candidates, existing, ["date_occ"])
         keyed = assign_surrogate_keys(new, "date_key", [F.asc("date_occ")],
                                       max_key(existing, "date_key"))
         return _date_attributes(keyed)
     if table == "dim_area":
-        new = absent_rows(area_members(raw), existing, AREA_COLS)
+        new = absent_rows(candidates, existing, AREA_COLS)
         return assign_surrogate_keys(new, "area_key", area_order(), max_key(existing, "area_key"))
     if table in CODED:
         spec = CODED[table]
-        new = absent_rows(coded_members(raw, spec), existing, [spec.code])
+        new = absent_rows(candidates, existing, [spec.code])
         return assign_surrogate_keys(new, spec.key, [F.asc(spec.code)],
                                      max_key(existing, spec.key))
     raise ValueError(f"{table} does not grow from raw reports")

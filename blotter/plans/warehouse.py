@@ -20,11 +20,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas as S
-from blotter.plans.dimensions import build_dimensions, grow_dimension
+from blotter.plans.dimensions import (build_dimensions, grow_dimension, member_profile,
+                                      members_from_profile)
 from blotter.operators.keys import insert_if_absent
 from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import FACT_INPUT, build_fact, require_report_numbers, resolve_keys
 from blotter.sinks.tables import read_batch, read_table, replace_table, table_path, write_batch
+from blotter.session import shared_dir
 from blotter.sources.raw import check_schema
 
 Star = dict[str, DataFrame]
@@ -107,9 +109,12 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
 
+    shared_dir(spark)
+    candidates = members_from_profile(member_profile(delivery).checkpoint())
+
     def grow(table: str) -> None:
         existing = read_table(spark, target, table, exclude_batch=batch_id)
-        write_batch(grow_dimension(table, existing, delivery), target, table, batch_id)
+        write_batch(grow_dimension(table, existing, candidates[table]), target, table, batch_id)
 
     run_concurrently({t: partial(grow, t) for t in GROWING}, on_table_written)
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
