@@ -9,6 +9,7 @@ read a warehouse built from the folder once per Spark application (see `warehous
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,16 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Star:
 
     The build is deterministic, so analyses can share one. It lives under the application's
     shared folder with a completion marker naming the source files and row counts; a missing or
-    different marker means (re)build.
+    different marker means (re)build. Jobs running in parallel threads wait for one build.
     """
+    with _BUILD_LOCK:
+        return _warehouse_for(spark, source_dir)
+
+
+_BUILD_LOCK = threading.Lock()
+
+
+def _warehouse_for(spark: SparkSession, source_dir: str) -> Star:
     digest = hashlib.sha1(source_dir.encode()).hexdigest()[:16]
     target = f"{shared_dir(spark).rstrip('/')}/warehouse-{digest}"
     marker = f"{target}/_built"

@@ -4,6 +4,10 @@ Every dimension is built from all raw rows, repeated ones included. Members are
 in natural-key order; the coded dimensions then get an unknown member unless the data already
 holds its code. `grow_dimension` is the insert-if-absent form used by later deliveries: existing
 members keep their row, key and text, and new ones are numbered after the largest key.
+
+The warehouse build and the loads take all six raw-derived dimensions from one scan
+(`member_profile`); the single-dimension builders (`build_dim_date`, ...) scan only the columns
+they need.
 """
 
 from __future__ import annotations
