@@ -11,15 +11,31 @@ from blotter.operators.dedupe import first_by_key
 
 
 def assign_surrogate_keys(members: DataFrame, key: str, order_by: Sequence[Column],
-                          offset: Column | int = 0) -> DataFrame:
+                          offset: Column | int = 0, distributed: bool = False) -> DataFrame:
     """Number the rows offset+1, offset+2, ... in `order_by` order into column `key` (first).
 
-    Dimension members are few (codes, calendar days, districts), so one sorted partition is
-    fine here; the fact is never numbered this way.
+    By default one sorted window numbers the rows, which suits dimensions of thousands of
+    members. With `distributed`, the members are range-partitioned on `order_by` and
+    checkpointed (so partition ids are fixed), numbered within each partition, and shifted by
+    the sizes of the partitions before them; no task then holds more than one range. Both give
+    the same keys when `order_by` is unique.
     """
     off = F.lit(offset) if isinstance(offset, int) else offset
-    rn = F.row_number().over(Window.orderBy(*order_by))
-    return members.select((rn + off).cast("int").alias(key), *members.columns)
+    if not distributed:
+        rn = F.row_number().over(Window.orderBy(*order_by))
+        return members.select((rn + off).cast("int").alias(key), *members.columns)
+    ranged = members.repartitionByRange(*order_by).checkpoint()
+    placed = ranged.withColumn("_part", F.spark_partition_id())
+    local = placed.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    # One row per partition, so this window and the broadcast below are bounded by the
+    # partition count, not by the data.
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+                          .alias("_start"))
+    keyed = local.join(F.broadcast(starts), "_part")
+    return keyed.select((F.col("_start") + F.col("_pos") + off).cast("int").alias(key),
+                        *members.columns)
 
 
 def max_key(dim: DataFrame, key: str) -> Column:
@@ -28,7 +44,7 @@ def max_key(dim: DataFrame, key: str) -> Column:
 
 
 def key_with_unknown_member(members: DataFrame, key: str, natural_key: str, member: dict,
-                            order_by: Sequence[Column]) -> DataFrame:
+                            order_by: Sequence[Column], distributed: bool = False) -> DataFrame:
     """Number `members` in `order_by` order, then append the unknown `member` with the next key
     unless the data already holds its natural key (the data member then keeps its attributes).
 
@@ -40,7 +56,8 @@ def key_with_unknown_member(members: DataFrame, key: str, natural_key: str, memb
     flagged = (members.withColumn("_sentinel", F.lit(0))
                .unionByName(row.withColumn("_sentinel", F.lit(1))))
     one_each = first_by_key(flagged, [natural_key], ["_sentinel"])
-    return assign_surrogate_keys(one_each, key, [F.asc("_sentinel"), *order_by]).drop("_sentinel")
+    return assign_surrogate_keys(one_each, key, [F.asc("_sentinel"), *order_by],
+                                 distributed=distributed).drop("_sentinel")
 
 
 def absent_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str],

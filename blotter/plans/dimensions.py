@@ -224,18 +224,26 @@ def members_from_profile(profile: DataFrame) -> dict[str, DataFrame]:
     return members
 
 
-def dimensions_from_profile(profile: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
+# Member profiles up to this many rows are numbered in one sorted task; larger ones with the
+# distributed numbering. The profile bounds every dimension's size.
+SINGLE_TASK_MEMBERS = 1_000_000
+
+
+def dimensions_from_profile(profile: DataFrame, bands: DataFrame,
+                            distributed: bool = False) -> dict[str, DataFrame]:
     """The seven dimensions from a `member_profile` (in write order)."""
     members = members_from_profile(profile)
     dims = {
-        "dim_date": _date_attributes(assign_surrogate_keys(members["dim_date"], "date_key",
-                                                           [F.asc("date_occ")])),
-        "dim_area": assign_surrogate_keys(members["dim_area"], "area_key", area_order()),
+        "dim_date": _date_attributes(assign_surrogate_keys(
+            members["dim_date"], "date_key", [F.asc("date_occ")], distributed=distributed)),
+        "dim_area": assign_surrogate_keys(members["dim_area"], "area_key", area_order(),
+                                          distributed=distributed),
     }
     for table, spec in CODED.items():
         dims[table] = key_with_unknown_member(
             members[table], spec.key, spec.code,
-            {spec.code: spec.unknown_code, spec.desc: S.UNKNOWN_LABEL}, [F.asc(spec.code)])
+            {spec.code: spec.unknown_code, spec.desc: S.UNKNOWN_LABEL}, [F.asc(spec.code)],
+            distributed=distributed)
     dims["dim_age_group"] = build_dim_age_group(bands)
     return dims
 
@@ -247,25 +255,28 @@ def build_dimensions(raw: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
     builds read it instead of the raw table.
     """
     shared_dir(raw.sparkSession)
-    return dimensions_from_profile(member_profile(raw).checkpoint(), bands)
+    profile = member_profile(raw).checkpoint()
+    return dimensions_from_profile(profile, bands, profile.count() > SINGLE_TASK_MEMBERS)
 
 
 # ---------------------------------------------------------------- insert-if-absent growth
 
-def grow_dimension(table: str, existing: DataFrame, candidates: DataFrame) -> DataFrame:
+def grow_dimension(table: str, existing: DataFrame, candidates: DataFrame,
+                   distributed: bool = False) -> DataFrame:
     """Candidate members (from `members_from_profile`) whose natural key `existing` lacks, keyed
     after its largest key in the table's natural-key order. Only the new rows are returned."""
     if table == "dim_date":
         new = absent_rows(candidates, existing, ["date_occ"])
         keyed = assign_surrogate_keys(new, "date_key", [F.asc("date_occ")],
-                                      max_key(existing, "date_key"))
+                                      max_key(existing, "date_key"), distributed)
         return _date_attributes(keyed)
     if table == "dim_area":
         new = absent_rows(candidates, existing, AREA_COLS)
-        return assign_surrogate_keys(new, "area_key", area_order(), max_key(existing, "area_key"))
+        return assign_surrogate_keys(new, "area_key", area_order(), max_key(existing, "area_key"),
+                                     distributed)
     if table in CODED:
         spec = CODED[table]
         new = absent_rows(candidates, existing, [spec.code])
         return assign_surrogate_keys(new, spec.key, [F.asc(spec.code)],
-                                     max_key(existing, spec.key))
+                                     max_key(existing, spec.key), distributed)
     raise ValueError(f"{table} does not grow from raw reports")

@@ -20,8 +20,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas as S
-from blotter.plans.dimensions import (build_dimensions, grow_dimension, member_profile,
-                                      members_from_profile)
+from blotter.plans.dimensions import (SINGLE_TASK_MEMBERS, build_dimensions, grow_dimension,
+                                      member_profile, members_from_profile)
 from blotter.operators.keys import insert_if_absent
 from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import FACT_INPUT, build_fact, require_report_numbers, resolve_keys
@@ -110,11 +110,14 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     spark = delivery.sparkSession
 
     shared_dir(spark)
-    candidates = members_from_profile(member_profile(delivery).checkpoint())
+    profile = member_profile(delivery).checkpoint()
+    distributed = profile.count() > SINGLE_TASK_MEMBERS
+    candidates = members_from_profile(profile)
 
     def grow(table: str) -> None:
         existing = read_table(spark, target, table, exclude_batch=batch_id)
-        write_batch(grow_dimension(table, existing, candidates[table]), target, table, batch_id)
+        write_batch(grow_dimension(table, existing, candidates[table], distributed), target,
+                    table, batch_id)
 
     run_concurrently({t: partial(grow, t) for t in GROWING}, on_table_written)
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}

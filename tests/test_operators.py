@@ -70,3 +70,32 @@ def test_band_lookup_equals_range_join(spark):
     want = {v: k for k, lo, hi in [(1, 0, 17), (2, 18, 64), (3, 65, 200), (9, -1, -1)]
             for v in range(lo, hi + 1)}
     assert got == want
+
+
+def test_distributed_keys_equal_single_task_keys(spark):
+    rng = random.Random(5)
+    rows = list({(rng.randint(1, 50), rng.choice(["a", "B", "c", None]), rng.randint(0, 10 ** 6))
+                 for _ in range(3000)})
+    df = spark.createDataFrame(rows, "x int, s string, y int").repartition(7)
+    order = [F.asc_nulls_last("x"), F.asc_nulls_last("s"), F.asc("y")]
+    one = assign_surrogate_keys(df, "k", order, 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = assign_surrogate_keys(df, "k", order, 100, distributed=True)
+        got = sorted(tuple(r) for r in many.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == sorted(tuple(r) for r in one.collect())
+    assert [r[0] for r in got] == list(range(101, 101 + len(rows)))
+
+
+def test_dimensions_are_the_same_either_way(spark, data_dir):
+    from blotter import jobs
+    from blotter.plans.dimensions import dimensions_from_profile, member_profile
+    src = f"{data_dir}/odd"
+    profile = member_profile(jobs.raw_reports(spark, src)).checkpoint()
+    bands = jobs.age_bands(spark, src)
+    a = dimensions_from_profile(profile, bands)
+    b = dimensions_from_profile(profile, bands, distributed=True)
+    for t in a:
+        assert sorted(tuple(r) for r in a[t].collect()) == sorted(tuple(r) for r in b[t].collect())
