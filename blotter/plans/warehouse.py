@@ -17,6 +17,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas as S
@@ -26,7 +27,6 @@ from blotter.operators.keys import insert_if_absent
 from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import FACT_INPUT, build_fact, require_report_numbers, resolve_keys
 from blotter.sinks.tables import read_batch, read_table, replace_table, table_path, write_batch
-from blotter.session import shared_dir
 from blotter.sources.raw import check_schema
 
 Star = dict[str, DataFrame]
@@ -109,17 +109,22 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
 
-    shared_dir(spark)
-    profile = member_profile(delivery).checkpoint()
-    distributed = profile.count() > SINGLE_TASK_MEMBERS
-    candidates = members_from_profile(profile)
-
-    def grow(table: str) -> None:
-        existing = read_table(spark, target, table, exclude_batch=batch_id)
-        write_batch(grow_dimension(table, existing, candidates[table], distributed), target,
-                    table, batch_id)
-
-    run_concurrently({t: partial(grow, t) for t in GROWING}, on_table_written)
+    # The profile is small and read by six concurrent jobs; it is kept for the call only (loads
+    # may run once per micro-batch, so nothing is left behind), and an executor lost meanwhile
+    # just recomputes its part.
+    profile = member_profile(delivery).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        distributed = profile.count() > SINGLE_TASK_MEMBERS
+        candidates = members_from_profile(profile)
+
+        def grow(table: str) -> None:
+            existing = read_table(spark, target, table, exclude_batch=batch_id)
+            write_batch(grow_dimension(table, existing, candidates[table], distributed), target,
+                        table, batch_id)
+
+        run_concurrently({t: partial(grow, t) for t in GROWING}, on_table_written)
+    finally:
+        profile.unpersist()
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
     # A delivery's row count bounds its report numbers; Parquet answers it from footers.
