@@ -307,6 +307,10 @@ def division_volatility_zero_filled(spark: SparkSession, source_dir: str) -> Dat
     return volatility.division_volatility_zero_filled(_monthly(spark, source_dir))
 
 
+def division_volatility_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return volatility.division_volatility_by_year(_monthly(spark, source_dir))
+
+
 def division_seasonality_month_of_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return volatility.division_seasonality_month_of_year(_monthly(spark, source_dir))
 

@@ -68,6 +68,16 @@ def division_volatility_zero_filled(monthly: DataFrame) -> DataFrame:
     return rank_desc(stats, "volatility_index").select(*STATS)
 
 
+def division_volatility_by_year(monthly: DataFrame) -> DataFrame:
+    """Per division and calendar year: dispersion of its observed monthly counts within the year,
+    ranked among the divisions of that year (1 for the highest coefficient of variation), so
+    periods can be compared as well as divisions."""
+    stats = dispersion(monthly, ["division", "year"], "n")
+    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("volatility_index"))
+    return stats.withColumn("rank", F.rank().over(w).cast("int")).select(
+        "division", "year", "months", "mean_n", "volatility", "volatility_index", "rank")
+
+
 def division_seasonality_month_of_year(monthly: DataFrame) -> DataFrame:
     """Dispersion of each division's month-of-year totals (years pooled), ranked."""
     moy = monthly.groupBy("division", "month").agg(F.sum("n").alias("n"))
