@@ -12,9 +12,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a fresh local folder only in local mode."""
-    sc = getattr(spark, "sparkContext", None)
+    sc = _context(spark)
     current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
