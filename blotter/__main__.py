@@ -1,8 +1,9 @@
-"""Command line: `spark-submit -m blotter <command> ...` or `python -m blotter <command> ...`.
+"""Command line: `python -m blotter <command> ...` (or `spark-submit blotter/__main__.py ...`).
 
   build  --raw SRC --bands SRC --target DIR [--namespace NS]   full refresh of the warehouse
   load   --raw SRC --target DIR --load-id ID                   insert-if-absent load of a delivery
   job    NAME --source-dir DIR --out DIR [--format parquet]    run a named job and write its rows
+                                                               to a new folder (never replaced)
 
 SRC is a catalog table name or a Parquet path. Spark settings come from spark-submit.
 """
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):
             parser.error(f"unknown job {args.name!r}")
-        job(spark, args.source_dir).write.mode("overwrite").format(args.format) \
+        job(spark, args.source_dir).write.mode("errorifexists").format(args.format) \
             .option("header", True).save(args.out)
 
 
