@@ -93,7 +93,8 @@ def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
 
 
 def load_delivery(delivery: DataFrame, target: str, batch_id: str,
-                  on_table_written: Callable[[str], None] | None = None) -> Star:
+                  on_table_written: Callable[[str], None] | None = None,
+                  on_new_reports: Callable[[DataFrame], None] | None = None) -> Star:
     """Insert-if-absent load of a later delivery into the warehouse at `target`.
 
     Dimensions grow from all delivered rows (re-sent ones included): a natural key already present
@@ -104,7 +105,8 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     computed against the tables without those folders, so running it again with the same id (for
     instance after a stop) rewrites the same rows, and loading the same delivery under a new id
     adds nothing. `on_table_written` is called with each table name once its load folder is
-    written.
+    written; `on_new_reports` gets the reports the load took (their earliest raw version, the
+    fact's input columns) after the fact is written, kept in storage for the call.
     """
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
@@ -131,9 +133,17 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     small = delivery.count() <= BROADCAST_MAX_ROWS
     reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
                                ["dr_no"], ["ingested_at"], small_incoming=small)
-    write_batch(resolve_keys(reports, dims), target, "fact_crime", batch_id)
-    if on_table_written:
-        on_table_written("fact_crime")
+    if on_new_reports:
+        reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(resolve_keys(reports, dims), target, "fact_crime", batch_id)
+        if on_table_written:
+            on_table_written("fact_crime")
+        if on_new_reports:
+            on_new_reports(reports)
+    finally:
+        if on_new_reports:
+            reports.unpersist()
     return read_star(spark, target)
 
 

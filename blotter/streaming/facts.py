@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter import schemas as S
 from blotter.functions import normalize_code, occurrence_date
 from blotter.plans.dimensions import AREA_COLS, build_dim_age_group
-from blotter.plans.fact import FACT_INPUT, age_lookup, age_lookup_value, first_reports
+from blotter.plans.fact import age_lookup, age_lookup_value
 from blotter.plans.warehouse import load_delivery, run_concurrently
-from blotter.sinks.tables import (read_batch, read_table, replace_table, table_exists,
-                                  write_batch)
+from blotter.sinks.tables import read_table, replace_table, table_exists, write_batch
 from blotter.streaming.sources import batch_name, check_batch, raw_stream
 
 # Which raw version each fact row came from, with the natural keys it was resolved by.
@@ -45,15 +44,13 @@ def init_star(spark: SparkSession, bands: DataFrame, target: str) -> None:
     replace_table(spark.createDataFrame([], S.FACT_CRIME), target, "fact_crime")
 
 
-def arrivals(batch: DataFrame, fact_rows: DataFrame, dim_age_group: DataFrame) -> DataFrame:
-    """Natural keys of the reports a load took: earliest version, codes with -1 for NULL,
+def arrivals(reports: DataFrame, dim_age_group: DataFrame) -> DataFrame:
+    """Natural keys of the reports a load took (their earliest version): codes with -1 for NULL,
     normalised status with 'UNK' for NULL, and the victim's age band."""
     labels = (age_lookup(dim_age_group)
               .join(dim_age_group.select("age_group_key", "age_group_label"), "age_group_key")
               .select(F.col("value").alias("_age"), "age_group_label"))
-    taken = (first_reports(batch, FACT_INPUT)
-             .join(fact_rows.select("dr_no"), "dr_no", "left_semi"))
-    return (taken.withColumn("_age", age_lookup_value(F.col("vict_age")))
+    return (reports.withColumn("_age", age_lookup_value(F.col("vict_age")))
             .join(F.broadcast(labels), "_age", "left")
             .select("dr_no", "ingested_at", occurrence_date("date_occ").alias("occ_date"),
                     *AREA_COLS,
@@ -64,13 +61,15 @@ def arrivals(batch: DataFrame, fact_rows: DataFrame, dim_age_group: DataFrame) -
 
 
 def load_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
-    """Insert-if-absent load of one micro-batch, then record where its new facts came from."""
+    """Insert-if-absent load of one micro-batch, recording where its new facts came from."""
     check_batch(batch)
     spark = batch.sparkSession
-    load_delivery(batch, target, batch_id)
-    taken = read_batch(spark, target, "fact_crime", batch_id)
     bands = read_table(spark, target, "dim_age_group")
-    write_batch(arrivals(batch, taken, bands), target, ARRIVALS, batch_id, ARRIVALS_SCHEMA)
+
+    def record(reports: DataFrame) -> None:
+        write_batch(arrivals(reports, bands), target, ARRIVALS, batch_id, ARRIVALS_SCHEMA)
+
+    load_delivery(batch, target, batch_id, on_new_reports=record)
 
 
 def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
