@@ -6,4 +6,9 @@ writes go to folders named after its batch id and are computed against the table
 folders, so when a restarted query replays the last uncommitted batch it rewrites exactly the
 same rows: nothing is lost or repeated. Progress lives in the checkpoint folder, which must be
 on storage shared by the cluster.
+
+There is no watermark: a report may land years after it happened, or be re-sent years later,
+and must still count once in its month of occurrence, so nothing may be dropped as late. The
+"seen before" check therefore reads the stored tables (the fact, the raw history) instead of
+keeping every report number in streaming state.
 """
