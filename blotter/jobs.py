@@ -289,6 +289,10 @@ def assign_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:
                                        dims.build_dim_age_group(age_bands(spark, source_dir)))
 
 
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.raw_column_profile(raw_reports(spark, source_dir))
+
+
 def approx_reports_by_division_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.approx_reports_by_division_year(raw_reports(spark, source_dir))
 
