@@ -34,14 +34,17 @@ REPORTS, LATE, BANDS = "crime_reports", "crime_reports_late", "age_bands"
 
 
 def raw_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The crime_reports delivery of a folder of tables."""
     return read_raw(spark, table_in(source_dir, REPORTS))
 
 
 def late_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The crime_reports_late delivery of a folder of tables."""
     return read_raw(spark, table_in(source_dir, LATE))
 
 
 def age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The age_bands table of a folder of tables."""
     return read_age_bands(spark, table_in(source_dir, BANDS))
 
 
@@ -97,30 +100,37 @@ def build_crime_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension: each valid occurrence date seen, keyed in date order."""
     return dims.build_dim_date(raw_reports(spark, source_dir))
 
 
 def build_dim_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area dimension: each distinct (area, area_name, rpt_dist_no) with an area."""
     return dims.build_dim_area(raw_reports(spark, source_dir))
 
 
 def build_dim_crime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offence dimension: each code with its most frequent text, plus unknown (-1)."""
     return dims.build_dim_crime(raw_reports(spark, source_dir))
 
 
 def build_dim_premis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premises dimension: each code with its most frequent text, plus unknown (-1)."""
     return dims.build_dim_premis(raw_reports(spark, source_dir))
 
 
 def build_dim_weapon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weapon dimension: each code with its most frequent text, plus unknown (-1)."""
     return dims.build_dim_weapon(raw_reports(spark, source_dir))
 
 
 def build_dim_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status dimension: each normalised code with its most frequent text, plus UNK."""
     return dims.build_dim_status(raw_reports(spark, source_dir))
 
 
 def build_dim_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age-group dimension: the bands in age order, plus the unknown band."""
     return dims.build_dim_age_group(age_bands(spark, source_dir))
 
 
@@ -236,118 +246,145 @@ def export_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ checks
 
 def validate_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts, NULL foreign keys and unknown-age facts of the built star."""
     return quality.validate_warehouse_load(raw_reports(spark, source_dir),
                                            warehouse_for(spark, source_dir))
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows against fact rows; the gap is the repeated report numbers."""
     return quality.reconcile_row_counts(raw_reports(spark, source_dir),
                                         warehouse_for(spark, source_dir)["fact_crime"])
 
 
 def audit_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with a NULL key, per foreign key, in one pass."""
     return quality.audit_null_keys(warehouse_for(spark, source_dir)["fact_crime"])
 
 
 def count_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts pointing at each dimension's unknown member."""
     return quality.count_unknown_members(warehouse_for(spark, source_dir))
 
 
 def check_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-NULL fact keys that match no dimension row, per key."""
     return quality.check_referential_integrity(warehouse_for(spark, source_dir))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values and NULLs in every primary and natural key."""
     return quality.check_unique_keys(warehouse_for(spark, source_dir))
 
 
 # ------------------------------------------------------------------ raw profiles
 
 def repeated_report_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report numbers delivered more than once, with versions and landing times."""
     return profiling.repeated_report_ids(raw_reports(spark, source_dir))
 
 
 def dedupe_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The earliest-landed raw version of each report number, all columns."""
     return profiling.dedupe_reports(raw_reports(spark, source_dir))
 
 
 def description_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per code: how many texts it carries and which one the dimension keeps."""
     return profiling.description_conflicts(raw_reports(spark, source_dir))
 
 
 def parse_occurrence_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw date value with its parsed date, parts and validity."""
     return profiling.parse_occurrence_dates(raw_reports(spark, source_dir))
 
 
 def normalize_status_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw status spelling with its normalised code and status key."""
     raw = raw_reports(spark, source_dir)
     return profiling.normalize_status_codes(raw, dims.build_dim_status(raw))
 
 
 def assign_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw victim age with the band it falls in."""
     return profiling.assign_age_groups(raw_reports(spark, source_dir),
                                        dims.build_dim_age_group(age_bands(spark, source_dir)))
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, blank texts and invalid values per raw column, in one pass."""
     return profiling.raw_column_profile(raw_reports(spark, source_dir))
 
 
 def approx_reports_by_division_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reports per division and year from raw rows."""
     return profiling.approx_reports_by_division_year(raw_reports(spark, source_dir))
 
 
 # ------------------------------------------------------------------ volatility
 
 def monthly_division_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per division and calendar month."""
     return _monthly(spark, source_dir)
 
 
 def division_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Divisions ranked by the coefficient of variation of monthly counts."""
     return volatility.division_volatility(_monthly(spark, source_dir))
 
 
 def division_volatility_zero_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division volatility with months without incidents as zero."""
     return volatility.division_volatility_zero_filled(_monthly(spark, source_dir))
 
 
 def division_volatility_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division volatility within each calendar year, ranked per year."""
     return volatility.division_volatility_by_year(_monthly(spark, source_dir))
 
 
 def division_seasonality_month_of_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dispersion of each division's month-of-year totals."""
     return volatility.division_seasonality_month_of_year(_monthly(spark, source_dir))
 
 
 def capacity_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division mean minus the month's incidents (positive: overstaffed)."""
     return volatility.capacity_gap(_monthly(spark, source_dir))
 
 
 def citywide_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per month over all divisions."""
     return volatility.citywide_demand(_monthly(spark, source_dir))
 
 
 def seasonal_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's citywide demand over the average month."""
     return volatility.seasonal_baseline(_monthly(spark, source_dir))
 
 
 def normalized_division_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volatility of counts divided by the division's own mean."""
     return volatility.normalized_division_volatility(_monthly(spark, source_dir))
 
 
 def baseline_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division's normalised month minus the citywide baseline."""
     return volatility.baseline_deviation(_monthly(spark, source_dir))
 
 
 def volatility_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per division and month: incidents, gap, demand, volatility and rank."""
     return volatility.volatility_dashboard(_monthly(spark, source_dir))
 
 
 def localized_instability_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division volatility against the citywide baseline's own."""
     return volatility.localized_instability_ranking(_monthly(spark, source_dir))
 
 
 def division_month_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per division in each calendar month, years pooled."""
     return volatility.month_matrix(_monthly(spark, source_dir))
 
 
@@ -362,86 +399,106 @@ def late_report_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ weapon risk
 
 def weapon_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both weapon-involvement flags of every weapon member."""
     return risk.weapon_flags(dims.build_dim_weapon(raw_reports(spark, source_dir)))
 
 
 def weapon_risk_by_premise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weapon rate per premises type above 1,000 incidents (text rule)."""
     return risk.weapon_risk_by_premise(warehouse_for(spark, source_dir))
 
 
 def weapon_risk_by_premise_code_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weapon rate per premises type above 2,000 incidents (code rule)."""
     return risk.weapon_risk_by_premise(warehouse_for(spark, source_dir), "code", 2000)
 
 
 def weapon_risk_by_premise_division(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weapon rate per premises type and division under both thresholds."""
     return risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir))
 
 
 def weapon_risk_by_division(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents and weapon rate per division above 45,000 incidents."""
     return risk.weapon_risk_by_division(warehouse_for(spark, source_dir))
 
 
 def weapon_risk_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest and highest division weapon rate per premises type."""
     return risk.weapon_risk_spread(
         risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir)))
 
 
 def weapon_risk_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premises types by divisions, weapon rate in each cell."""
     return risk.weapon_risk_matrix(
         risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir)))
 
 
 def weapon_risk_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local weapon rate beside the premises' and division's overall rates."""
     return risk.weapon_risk_analysis(warehouse_for(spark, source_dir))
 
 
 def premises_volume_vs_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Busy places against risky ones: volume and weapon-rate ranks."""
     return risk.premises_volume_vs_risk(warehouse_for(spark, source_dir))
 
 
 def high_volume_premises(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premises types with more than 1,000 incidents."""
     return risk.high_volume_premises(warehouse_for(spark, source_dir))
 
 
 def top_risky_premises(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten premises types with the highest weapon rate (ties included)."""
     return risk.top_risky_premises(warehouse_for(spark, source_dir))
 
 
 # ------------------------------------------------------------------ reports
 
 def crime_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per calendar month."""
     return reports.crime_trend_by_month(warehouse_for(spark, source_dir))
 
 
 def crime_trend_by_offence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per calendar month and offence."""
     return reports.crime_trend_by_offence(warehouse_for(spark, source_dir))
 
 
 def area_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents, share and rank per division."""
     return reports.area_comparison(warehouse_for(spark, source_dir))
 
 
 def district_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per reporting district and its share of the division."""
     return reports.district_comparison(warehouse_for(spark, source_dir))
 
 
 def weapon_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents and share per weapon, unknown included."""
     return reports.weapon_usage(warehouse_for(spark, source_dir))
 
 
 def demographic_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents and share per age group, sex and descent."""
     return reports.demographic_distribution(warehouse_for(spark, source_dir))
 
 
 def weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents, observed days and incidents per day, weekend against weekday."""
     return reports.weekend_vs_weekday(warehouse_for(spark, source_dir))
 
 
 def premises_volume_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premises types ranked by incidents, with their share."""
     return reports.premises_volume_ranking(warehouse_for(spark, source_dir))
 
 
 def offence_volume_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offences ranked by incidents, with their share."""
     return reports.offence_volume_ranking(warehouse_for(spark, source_dir))
 
 
