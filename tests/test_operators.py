@@ -99,3 +99,21 @@ def test_dimensions_are_the_same_either_way(spark, data_dir):
     b = dimensions_from_profile(profile, bands, distributed=True)
     for t in a:
         assert sorted(tuple(r) for r in a[t].collect()) == sorted(tuple(r) for r in b[t].collect())
+
+
+def test_bands_must_not_overlap_or_leave_0_to_200(spark):
+    import pytest
+    from blotter.plans.dimensions import build_dim_age_group
+    # Band tables made up for the test.
+    overlapping = spark.createDataFrame([("a", 0, 20), ("b", 18, 200)],
+                                        "age_group_label string, age_min int, age_max int")
+    with pytest.raises(ValueError, match="overlap"):
+        build_dim_age_group(overlapping)
+    outside = spark.createDataFrame([("a", -5, 20)],
+                                    "age_group_label string, age_min int, age_max int")
+    with pytest.raises(ValueError, match="within 0..200"):
+        build_dim_age_group(outside)
+    gap = spark.createDataFrame([("young", 0, 17), ("old", 65, 200)],
+                                "age_group_label string, age_min int, age_max int")
+    keys = {r.age_group_label: r.age_group_key for r in build_dim_age_group(gap).collect()}
+    assert keys == {"young": 1, "old": 2, "UNKNOWN / NOT PROVIDED": 3}
