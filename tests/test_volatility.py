@@ -76,3 +76,17 @@ def test_normalized_index_equals_volatility_index(monthly):
 def test_month_matrix(monthly):
     got = {r.division: r for r in V.month_matrix(monthly).collect()}
     assert (got["C"].m01, got["C"].m02, got["C"].m03, got["C"].m12, got["C"].total) == (6, 0, 12, 0, 18)
+
+
+def test_laws_on_built_star(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from blotter import jobs
+    star = jobs.warehouse_for(spark, f"{data_dir}/sf0.001")
+    monthly = V.monthly_division_counts(star)
+    with_keys = star["fact_crime"].where("date_key IS NOT NULL AND area_key IS NOT NULL").count()
+    assert monthly.agg(F.sum("n")).first()[0] == with_keys
+    gaps = V.capacity_gap(monthly).groupBy("division").agg(F.sum("capacity_gap").alias("s"))
+    assert all(abs(r.s) < 1e-4 for r in gaps.collect())
+    base = V.seasonal_baseline(monthly).agg(F.avg("baseline")).first()[0]
+    assert base == pytest.approx(1.0, abs=1e-5)
