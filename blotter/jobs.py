@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,36 +55,28 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Star:
-    """The star built from `source_dir`, built on first use in this Spark application.
+    """The star built from `source_dir`, built on first use in this Spark session.
 
     The build is deterministic, so analyses can share one. It lives under the application's
-    shared folder with a completion marker naming the source files and row counts; a missing or
-    different marker means (re)build. Jobs running in parallel threads wait for one build.
+    shared folder; the session's runtime config records which source files and row counts it
+    was built from, and anything else means (re)build. Jobs running in parallel threads wait for
+    one build.
     """
     with _BUILD_LOCK:
-        return _warehouse_for(spark, source_dir)
+        digest = hashlib.sha1(source_dir.encode()).hexdigest()[:16]
+        target = f"{shared_dir(spark).rstrip('/')}/warehouse-{digest}"
+        key = f"blotter.warehouse.{digest}"
+        fingerprint = _fingerprint(spark, source_dir)
+        if spark.conf.get(key, None) == f"{target}|{fingerprint}":
+            return read_star(spark, target)
+        star = build(raw_reports(spark, source_dir), age_bands(spark, source_dir), target)
+        spark.conf.set(key, f"{target}|{fingerprint}")
+        return star
 
 
 _BUILD_LOCK = threading.Lock()
 
 
-def _warehouse_for(spark: SparkSession, source_dir: str) -> Star:
-    digest = hashlib.sha1(source_dir.encode()).hexdigest()[:16]
-    target = f"{shared_dir(spark).rstrip('/')}/warehouse-{digest}"
-    marker = f"{target}/_built"
-    fingerprint = _fingerprint(spark, source_dir)
-    try:
-        done = spark.read.schema("fingerprint string").json(marker).first()
-    except AnalysisException:
-        done = None
-    if done is not None and done.fingerprint == fingerprint:
-        return read_star(spark, target)
-    star = build(raw_reports(spark, source_dir), age_bands(spark, source_dir), target)
-    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1) \
-        .write.mode("overwrite").json(marker)
-    return star
-
-
 def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return volatility.monthly_division_counts(warehouse_for(spark, source_dir))
 
