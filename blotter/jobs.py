@@ -3,7 +3,7 @@
 Every job takes a SparkSession and the folder holding `crime_reports.parquet`,
 `crime_reports_late.parquet` and `age_bands.parquet`, and returns a DataFrame. Jobs that write
 put their output in a fresh folder under the session's shared checkpoint folder. The analyses
-read a warehouse built from the folder once per Spark application (see `warehouse_for`).
+read a warehouse built from the folder once per Spark session (see `warehouse_for`).
 """
 
 from __future__ import annotations
