@@ -41,3 +41,14 @@ def test_fact_load_plan(spark, data_dir):
 def test_analysis_plans(spark, data_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert not [w for w in FORBIDDEN if w in plan]
+
+
+def test_key_filters_reach_the_fact_scan(spark, data_dir):
+    from pyspark.sql import functions as F
+    fact = jobs.warehouse_for(spark, f"{data_dir}/sf0.001")["fact_crime"]
+    for key in S.FACT_KEYS:
+        plan = plan_text(fact.where(F.col(key) == 3).select("dr_no"))
+        scan = [line for line in plan.splitlines() if "PushedFilters" in line]
+        assert scan and f"EqualTo({key},3)" in scan[0]
+        read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+        assert "vict_sex" not in read
