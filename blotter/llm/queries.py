@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (byte_pairs, exact_copies, mixing, neighbours, quality, sharding, simhash,
-                         surrogates)
+from blotter.llm import (byte_pairs, exact_copies, mixing, neighbours, quality, repeated_bytes,
+                         repeated_words, sharding, simhash, surrogates)
 from blotter.llm.storage import store
 from blotter.llm.text import word_count
 
@@ -39,6 +39,22 @@ def exact_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame
     return exact_copies.find_copies(documents(spark, source_dir))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's bytes that 100-byte strings from earlier in the corpus cover, and a digest of
+    the rest."""
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, source_dir))
+    return found.select("doc_id", F.col("symbols").alias("n_bytes"), F.col("removed").alias("n_removed"),
+                        F.col("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words that 13-word sequences from earlier documents cover, and a digest of the
+    rest."""
+    found = repeated_words.remove_repeated_words(documents(spark, source_dir))
+    return found.select("doc_id", F.col("symbols").alias("n_words"), F.col("removed").alias("n_removed"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard and slot, with its size in bytes (8 for the id) and a checksum of its
     text. Row counts of the shards differ by one at most."""
