@@ -135,18 +135,29 @@ def repeated_stretches(texts: DataFrame, windows: Windows, other_text: bool) ->
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, group in in_groups(batch.column(1), windows):
-                text, *rest = find_stretches(group, windows)
+                text, start, symbols, anchor, stretch = find_stretches(group, windows)
+                found = ids[text + first]
+                # Copies of a stretch in this group are settled here. They no longer need to meet their
+                # anchor, so a passage that fills the corpus sends one row from here to its task.
+                order = np.lexsort((start, found, stretch, anchor))
+                new = np.append(True, (anchor[order][1:] != anchor[order][:-1])
+                                | (stretch[order][1:] != stretch[order][:-1]))[:len(order)]
+                earliest = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                settled = np.empty(len(order), bool)
+                settled[order] = (found[order] > found[earliest]) | (~new & (not other_text))
+                anchor = np.where(settled, (found * 0x2545F4914F6CDD1D) ^ (start * 0x1B873593), anchor)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text + first]), pa.array(rest[0].astype(np.int32)),
-                     pa.array(rest[1].astype(np.int32)), pa.array(rest[2]), pa.array(rest[3])],
-                    ["id", "start", "symbols", "anchor", "stretch"])
+                    [pa.array(found), pa.array(start.astype(np.int32)), pa.array(symbols.astype(np.int32)),
+                     pa.array(anchor), pa.array(stretch), pa.array(settled)],
+                    ["id", "start", "symbols", "anchor", "stretch", "settled"])
 
     # One shuffle and one sort serve both windows, which stream through the rows and can spill.
     alike, anchored = Window.partitionBy("anchor", "stretch"), Window.partitionBy("anchor")
     place: Column = F.col("id") if other_text else F.struct("id", "start")
-    return (texts.mapInArrow(run, "id long, start int, symbols int, anchor long, stretch long")
+    return (texts.mapInArrow(run, "id long, start int, symbols int, anchor long, stretch long, "
+                             "settled boolean")
             .repartition("anchor")
-            .withColumn("whole", place > F.min(place).over(alike))
+            .withColumn("whole", F.col("settled") | (place > F.min(place).over(alike)))
             .withColumn("_mixed", F.min("stretch").over(anchored) != F.max("stretch").over(anchored))
             .withColumn("rivals", F.count_if(~F.col("whole")).over(anchored))
             .where("_mixed OR whole").select("id", "start", "symbols", "anchor", "whole", "rivals"))
