@@ -31,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 # pieces (unbroken runs of one character class) are merged through a heap; the ids are the same.
 LONG_PIECE = 256
 # Rows of one Arrow batch are handled in groups of about this many bytes of text.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 14 << 20
 
 # Positions stay gapless, so neighbours meet in an equi-join. `choice` packs rank and position, so
 # its minimum is the leftmost pair of smallest rank; a piece without such a pair is done.
@@ -159,7 +159,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
 
 def _connect() -> duckdb.DuckDBPyConnection:
     """One thread and a small memory limit: each task has one core of a shared executor."""
-    return duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
