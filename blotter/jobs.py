@@ -23,7 +23,7 @@ from blotter.plans.warehouse import (Star, added_by_load, build_crime_warehouse
                                      load_delivery, read_star)
 from blotter.session import new_run_dir, shared_dir
 from blotter.sinks.export import export_tables, flatten_star, write_copy
-from blotter.sinks.tables import clustered_fact_writer, read_table
+from blotter.sinks.tables import BATCH, clustered_fact_writer, read_table, table_path
 from blotter.sources.raw import read_age_bands, read_raw, table_in
 from blotter.streaming import facts as stream_facts
 from blotter.streaming import ingest as stream_ingest
@@ -48,30 +48,32 @@ def age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    raw, bands = raw_reports(spark, source_dir), age_bands(spark, source_dir)
-    files = sorted(raw.inputFiles() + bands.inputFiles())
-    counts = row_counts({"raw": raw, "bands": bands})
-    return hashlib.sha1(repr((files, counts)).encode()).hexdigest()
+    """Changes when a source file is added, removed or replaced. Only the file listing is read."""
+    files = spark.read.format("binaryFile").load([table_in(source_dir, t) for t in (REPORTS, BANDS)])
+    listing = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return hashlib.sha1(repr((source_dir, *listing.first())).encode()).hexdigest()[:16]
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Star:
-    """The star built from `source_dir`, built on first use in this Spark session.
+    """The star built from `source_dir`, built on first use in this Spark session."""
+    return read_star(spark, warehouse_folder(spark, source_dir))
 
-    The build is deterministic, so analyses can share one. It lives under the application's
-    shared folder; the session's runtime config records which source files and row counts it
-    was built from, and anything else means (re)build. Jobs running in parallel threads wait for
-    one build.
+
+def warehouse_folder(spark: SparkSession, source_dir: str) -> str:
+    """Where the shared warehouse of `source_dir` is stored, after building it if need be.
+
+    The build is deterministic, so analyses can share one. It lives under the application's shared
+    folder, in a folder of its own for each state of the source files; results already handed out
+    stay readable when a source changes. The session's runtime config records finished builds. Jobs
+    running in parallel threads wait for one build.
     """
     with _BUILD_LOCK:
-        digest = hashlib.sha1(source_dir.encode()).hexdigest()[:16]
-        target = f"{shared_dir(spark).rstrip('/')}/warehouse-{digest}"
-        key = f"blotter.warehouse.{digest}"
-        fingerprint = _fingerprint(spark, source_dir)
-        if spark.conf.get(key, None) == f"{target}|{fingerprint}":
-            return read_star(spark, target)
-        star = build(raw_reports(spark, source_dir), age_bands(spark, source_dir), target)
-        spark.conf.set(key, f"{target}|{fingerprint}")
-        return star
+        state = _fingerprint(spark, source_dir)
+        target = f"{shared_dir(spark).rstrip('/')}/warehouse-{state}"
+        if spark.conf.get(f"blotter.warehouse.{state}", None) != target:
+            build(raw_reports(spark, source_dir), age_bands(spark, source_dir), target)
+            spark.conf.set(f"blotter.warehouse.{state}", target)
+        return target
 
 
 _BUILD_LOCK = threading.Lock()
@@ -221,10 +223,11 @@ def replace_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_to_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Column name, position and type of every stored table."""
-    star = warehouse_for(spark, source_dir)
+    """Column name, position and type of every stored table, as its files have them."""
+    folder = warehouse_folder(spark, source_dir)
+    stored = {t: spark.read.parquet(table_path(folder, t)).drop(BATCH).schema for t in S.STAR_SCHEMAS}
     rows = [(t, i + 1, f.name, f.dataType.simpleString())
-            for t in S.STAR_SCHEMAS for i, f in enumerate(star[t].schema.fields)]
+            for t in S.STAR_SCHEMAS for i, f in enumerate(stored[t].fields)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
 

@@ -173,8 +173,8 @@ def member_profile(raw: DataFrame) -> DataFrame:
     triple, and its offence, premises, weapon and normalised status codes with their texts,
     each only when its key is present. Counting them is one aggregation that Spark reduces
     within each input partition before the shuffle; the result holds one row per distinct
-    candidate, so its size follows the number of codes, texts, dates and districts, not the
-    number of reports.
+    candidate: codes, dates and districts, and each text a code has had, one-off narratives
+    included.
     """
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
 
@@ -224,11 +224,17 @@ def members_from_profile(profile: DataFrame) -> dict[str, DataFrame]:
     return members
 
 
-# Member profiles up to this many rows are numbered in one sorted task; larger ones with the
-# distributed numbering. The profile bounds every dimension's size.
+# Up to this many members are numbered in one sorted task, more with the distributed numbering.
 SINGLE_TASK_MEMBERS = 1_000_000
 
 
+def many_members(profile: DataFrame) -> bool:
+    """Whether the profile's members (its keys, however many texts each has) need the distributed
+    numbering."""
+    keys = profile.select("kind", "key_text", "key_int", *AREA_COLS).distinct()
+    return keys.count() > SINGLE_TASK_MEMBERS
+
+
 def dimensions_from_profile(profile: DataFrame, bands: DataFrame,
                             distributed: bool = False) -> dict[str, DataFrame]:
     """The seven dimensions from a `member_profile` (in write order)."""
@@ -256,7 +262,7 @@ def build_dimensions(raw: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
     """
     shared_dir(raw.sparkSession)
     profile = member_profile(raw).checkpoint()
-    return dimensions_from_profile(profile, bands, profile.count() > SINGLE_TASK_MEMBERS)
+    return dimensions_from_profile(profile, bands, many_members(profile))
 
 
 # ---------------------------------------------------------------- insert-if-absent growth

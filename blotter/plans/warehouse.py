@@ -19,17 +19,26 @@ from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter import schemas as S
-from blotter.plans.dimensions import (SINGLE_TASK_MEMBERS, build_dimensions, grow_dimension,
+from blotter.plans.dimensions import (build_dimensions, grow_dimension, many_members,
                                       member_profile, members_from_profile)
 from blotter.operators.keys import insert_if_absent
 from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import FACT_INPUT, build_fact, require_report_numbers, resolve_keys
-from blotter.sinks.tables import read_batch, read_table, replace_table, table_path, write_batch
+from blotter.session import shared_dir
+from blotter.sinks.tables import (FULL_BATCH, read_batch, read_table, replace_table, table_exists,
+                                  table_path, write_batch)
 from blotter.sources.raw import check_schema
 
 Star = dict[str, DataFrame]
+# What each load id brought, and whether its load was completed.
+LOADS = "loads"
+LOADS_SCHEMA = T.StructType([
+    T.StructField("load_id", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("checksum", T.LongType()), T.StructField("finished", T.BooleanType())])
 GROWING = ["dim_date", "dim_area", "dim_crime", "dim_premis", "dim_weapon", "dim_status"]
 
 
@@ -76,15 +85,19 @@ def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
 
     The seven dimensions are written first (as concurrent jobs), then the fact. `on_table_written` is called with each table
     name once its write has committed (for progress reporting). With `namespace`, the tables are
-    also registered in the session catalog.
+    also registered in the session catalog. Raw reports without a report number are rejected before
+    anything is replaced.
     """
     check_schema(raw.schema, S.RAW_SCHEMA, "raw reports")
     spark = raw.sparkSession
+    if not raw.where("dr_no IS NULL").isEmpty():
+        raise ValueError("raw reports: NULL dr_no")
     dims = build_dimensions(raw, bands)
     run_concurrently({t: partial(replace_table, dims[t], target, t) for t in S.DIMENSIONS},
                      on_table_written)
     stored = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     replace_table(build_fact(raw, stored), target, "fact_crime")
+    replace_table(spark.createDataFrame([], LOADS_SCHEMA), target, LOADS, LOADS_SCHEMA)
     if on_table_written:
         on_table_written("fact_crime")
     if namespace:
@@ -101,22 +114,27 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     keeps its row, key and text; new ones get their dominant text over the delivery and keys after
     the largest. Then each report number not yet in the fact gets one row from its
     earliest-landed delivered version, resolved against the grown dimensions. Existing rows never
-    change. Everything the load adds goes to the `batch=<batch_id>` folders, and the load is
-    computed against the tables without those folders, so running it again with the same id (for
-    instance after a stop) rewrites the same rows, and loading the same delivery under a new id
-    adds nothing. `on_table_written` is called with each table name once its load folder is
+    change. Everything the load adds goes to the `batch=<batch_id>` folders. A load that was stopped
+    is completed by running it again, before any other load; a completed one is left as it is, since
+    later loads build on its keys. An id that stood for another delivery is rejected, and the same
+    delivery under a new id adds nothing. `on_table_written` is called with each table name once its load folder is
     written; `on_new_reports` gets the reports the load took (their earliest raw version, the
     fact's input columns) after the fact is written, kept in storage for the call.
     """
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
+    shared_dir(spark)  # large deliveries are numbered through checkpoints
+    record = delivery.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*delivery.columns))).first()
+    if _finished(spark, target, batch_id, tuple(record)):
+        return read_star(spark, target)
+    _record_load(spark, target, batch_id, tuple(record), finished=False)
 
     # The profile is small and read by six concurrent jobs; it is kept for the call only (loads
     # may run once per micro-batch, so nothing is left behind), and an executor lost meanwhile
     # just recomputes its part.
     profile = member_profile(delivery).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distributed = profile.count() > SINGLE_TASK_MEMBERS
+        distributed = many_members(profile)
         candidates = members_from_profile(profile)
 
         def grow(table: str) -> None:
@@ -129,8 +147,7 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
         profile.unpersist()
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
-    # A delivery's row count bounds its report numbers; Parquet answers it from footers.
-    small = delivery.count() <= BROADCAST_MAX_ROWS
+    small = record[0] <= BROADCAST_MAX_ROWS  # bounds the delivery's report numbers
     reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
                                ["dr_no"], ["ingested_at"], small_incoming=small)
     if on_new_reports:
@@ -144,9 +161,32 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     finally:
         if on_new_reports:
             reports.unpersist()
+    _record_load(spark, target, batch_id, tuple(record), finished=True)
     return read_star(spark, target)
 
 
+def _finished(spark: SparkSession, target: str, batch_id: str, record: tuple) -> bool:
+    """Whether this very load was completed before; raises where it must not run."""
+    if batch_id == FULL_BATCH:
+        raise ValueError(f"load id {FULL_BATCH!r} stands for the full refresh")
+    if not table_exists(spark, target, LOADS):
+        return False
+    known = {r.load_id: r for r in read_table(spark, target, LOADS, schema=LOADS_SCHEMA)
+             .where((F.col("load_id") == batch_id) | ~F.col("finished")).collect()}
+    mine = known.pop(batch_id, None)
+    if mine and (mine.rows, mine.checksum) != record:
+        raise ValueError(f"load id {batch_id!r} stands for another delivery")
+    if known and not (mine and mine.finished):
+        raise ValueError(f"complete the stopped load {min(known)!r} first")
+    return bool(mine and mine.finished)
+
+
+def _record_load(spark: SparkSession, target: str, batch_id: str, record: tuple,
+                 finished: bool) -> None:
+    row = spark.createDataFrame([(batch_id, *record, finished)], LOADS_SCHEMA)
+    write_batch(row.coalesce(1), target, LOADS, batch_id, LOADS_SCHEMA)
+
+
 def added_by_load(spark: SparkSession, target: str, batch_id: str) -> Star:
     """The rows one load added to each table."""
     return {t: read_batch(spark, target, t, batch_id) for t in S.STAR_SCHEMAS}

@@ -39,10 +39,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _writer(df: DataFrame, table: str):
-    if table != "fact_crime":
-        # Dimensions are small: one file each.
-        return df.coalesce(1).write
-    return clustered_fact_writer(df)
+    if table == "fact_crime":
+        return clustered_fact_writer(df)
+    # Dimensions are small: one file each. Tables with a row per report keep their partitions.
+    return (df.coalesce(1) if table in S.DIMENSIONS else df).write
 
 
 def clustered_fact_writer(fact: DataFrame):
@@ -65,7 +65,9 @@ def replace_table(df: DataFrame, target: str, table: str,
                   schema: T.StructType | None = None) -> None:
     """Full refresh: replace the whole table folder with a single `batch=full` load."""
     out = conform(df, schema or S.STAR_SCHEMAS[table]).withColumn(BATCH, F.lit(FULL_BATCH))
-    _writer(out, table).mode("overwrite").partitionBy(BATCH).parquet(table_path(target, table))
+    # Static: earlier load folders go too, whatever the session's partition overwrite mode is.
+    (_writer(out, table).mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(BATCH).parquet(table_path(target, table)))
 
 
 def write_batch(df: DataFrame, target: str, table: str, batch_id: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,11 +20,23 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: columns ({got}) differ from the declared ({want})")
 
 
+def check_files(spark: SparkSession, paths: list[str], declared: T.StructType, what: str) -> None:
+    """Check the columns that the Parquet files under `paths` hold together. Spark merges the footers
+    on the executors; a column that any file renames or retypes makes the check fail."""
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except SparkException as e:
+        if "MERGE_SCHEMA" not in str(e):
+            raise
+        raise SchemaMismatch(f"{what}: files differ in their column types") from e
+    check_schema(found, declared, what)
+
+
 def read_declared(spark: SparkSession, source: str, schema: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read a table name or a Parquet/CSV path and check it against `schema`.
 
-    Parquet sources are checked against their own footers before the declared schema is
+    Parquet sources are checked against the footers of all their files before the declared schema is
     applied, so a delivery with renamed, missing or retyped columns is rejected rather than read
     as NULLs. Catalog tables are checked against their catalog schema.
     """
@@ -32,9 +45,11 @@ def read_declared(spark: SparkSession, source: str, schema: T.StructType,
         check_schema(df.schema, schema, source)
         return df
     if fmt == "parquet":
-        check_schema(spark.read.parquet(source).schema, schema, source)
+        check_files(spark, [source], schema, source)
         return spark.read.schema(schema).parquet(source)
-    return spark.read.schema(schema).option("header", True).format(fmt).load(source)
+    # Without enforceSchema, a CSV header in another order is an error instead of shifted columns.
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .format(fmt).load(source))
 
 
 def read_raw(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:

@@ -9,7 +9,7 @@ from blotter import jobs
 from blotter import schemas as S
 from blotter.operators.lookups import row_counts
 from blotter.plans import quality
-from blotter.plans.warehouse import build_crime_warehouse, load_delivery
+from blotter.plans.warehouse import build_crime_warehouse, load_delivery, read_star
 from blotter.sources.raw import SchemaMismatch, read_raw
 
 
@@ -126,3 +126,57 @@ def test_full_refresh_stores_its_load_checks(spark, data_dir):
     row = checks.first()
     assert row.raw_rows == raw.count() and row.fact_rows == star["fact_crime"].count()
     assert row.row_difference == row.raw_rows - row.fact_rows
+
+
+def test_repeating_an_earlier_load_leaves_later_ones_intact(spark, data_dir):
+    src, target = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    build_crime_warehouse(jobs.raw_reports(spark, src), jobs.age_bands(spark, src), target)
+    late = jobs.late_reports(spark, src)
+    # Two made-up deliveries that share an offence code the warehouse lacks.
+    a, b = (late.where(f"dr_no % 2 = {k}").withColumn("crm_cd", F.lit(4321)) for k in (0, 1))
+    load_delivery(a, target, "a")
+    after = _contents(load_delivery(b, target, "b"))
+    assert _contents(load_delivery(a, target, "a")) == after
+    for delivery, load_id, reason in ((b, "full", "full refresh"), (b, "a", "another delivery")):
+        with pytest.raises(ValueError, match=reason):
+            load_delivery(delivery, target, load_id)
+    assert _contents(read_star(spark, target)) == after
+
+
+def test_a_rejected_refresh_leaves_the_warehouse_and_a_good_one_replaces_it(spark, data_dir):
+    src, target = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    raw, bands, late = (jobs.raw_reports(spark, src), jobs.age_bands(spark, src),
+                        jobs.late_reports(spark, src))
+    fresh = _contents(build_crime_warehouse(raw, bands, target))
+    before = _contents(load_delivery(late, target, "late"))
+    bad = late.unionByName(late.limit(1).withColumn("dr_no", F.lit(None).cast("bigint")))
+    with pytest.raises(ValueError, match="NULL dr_no"):
+        build_crime_warehouse(bad, bands, target)
+    assert _contents(read_star(spark, target)) == before
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        assert _contents(build_crime_warehouse(raw, bands, target)) == fresh
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_one_bad_file_in_a_delivery_is_rejected(spark, data_dir):
+    path = tempfile.mkdtemp(prefix="run-") + "/delivery"
+    raw = jobs.raw_reports(spark, f"{data_dir}/sf0.001")
+    raw.write.parquet(path)
+    raw.limit(5).withColumnRenamed("area_name", "division").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_raw(spark, path)
+
+
+def test_analyses_follow_a_replaced_source(spark, data_dir):
+    folder, src = tempfile.mkdtemp(prefix="run-"), f"{data_dir}/sf0.001"
+    jobs.age_bands(spark, src).write.parquet(f"{folder}/age_bands.parquet")
+    raw = jobs.raw_reports(spark, src)
+    raw.write.parquet(f"{folder}/crime_reports.parquet")
+    old = jobs.area_comparison(spark, folder)
+    count = old.count()
+    raw.withColumn("area_name", F.lit("Renamed")).write.mode("overwrite").parquet(
+        f"{folder}/crime_reports.parquet")
+    assert {r[0] for r in jobs.area_comparison(spark, folder).collect()} == {"Renamed"}
+    assert old.count() == count > 1
