@@ -83,3 +83,19 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[st
     """The rows to append so that `existing` gains each new key once: per new key, the incoming
     row first in `order_by` order. Existing rows are never changed."""
     return absent_rows(first_by_key(incoming, keys, order_by), existing, keys, small_incoming)
+
+
+def new_or_earlier(incoming: DataFrame, stored: DataFrame, key: str, time: str,
+                   small_incoming: bool = False) -> DataFrame:
+    """Rows of `incoming` (one per `key`) that `stored` lacks or holds only with a later `time`.
+
+    Column `replaced` is the stored row that an earlier one takes the place of, as a struct, and NULL
+    for a new key. `stored` may hold several rows of a key; its earliest one counts. With
+    `small_incoming`, the incoming keys are broadcast first, as in `absent_rows`.
+    """
+    if small_incoming:
+        stored = stored.join(F.broadcast(incoming.select(key)), key, "left_semi")
+    others = [c for c in stored.columns if c not in (key, time)]
+    first = stored.groupBy(key).agg(F.min(F.struct(time, *others)).alias("replaced"))
+    return (incoming.join(first, key, "left")
+            .where(F.col("replaced").isNull() | (F.col(time) < F.col(f"replaced.{time}"))))

@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 from blotter import schemas as S
 from blotter.plans.dimensions import (build_dimensions, grow_dimension, many_members,
                                       member_profile, members_from_profile)
-from blotter.operators.keys import insert_if_absent
+from blotter.operators.keys import insert_if_absent, new_or_earlier
 from blotter.operators.lookups import BROADCAST_MAX_ROWS
-from blotter.plans.fact import FACT_INPUT, build_fact, require_report_numbers, resolve_keys
+from blotter.plans.fact import (FACT_INPUT, build_fact, first_reports, require_report_numbers,
+                                resolve_keys)
 from blotter.session import shared_dir
-from blotter.sinks.tables import (FULL_BATCH, read_batch, read_table, replace_table, table_exists,
+from blotter.sinks.tables import (BATCH, FULL_BATCH, REPLACED, REPLACED_SCHEMA, read_batch,
+                                  read_current, read_table, replace_table, table_exists,
                                   table_path, write_batch)
 from blotter.sources.raw import check_schema
 
@@ -60,22 +62,27 @@ def run_concurrently(writes: dict[str, Callable[[], None]],
 
 def read_star(spark: SparkSession, target: str) -> Star:
     """The eight stored tables of a warehouse."""
-    return {t: read_table(spark, target, t) for t in S.STAR_SCHEMAS}
+    return {**{t: read_table(spark, target, t) for t in S.DIMENSIONS},
+            "fact_crime": read_current(spark, target, "fact_crime", S.FACT_CRIME)}
 
 
 def register_tables(spark: SparkSession, target: str, namespace: str) -> None:
     """Create `namespace` if missing (located at the warehouse folder, so the catalog writes
     nothing elsewhere) and expose each of the eight tables in it as a view over its stored
     folder, with the declared columns; the view sees every load folder as soon as it is written.
-    Only these eight names are replaced."""
+    Only these eight names are replaced. Register again once a stream has begun to load the
+    warehouse, so that the fact's view leaves out the rows that the stream replaces."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{target}'")
     for table, schema in S.STAR_SCHEMAS.items():
         name = f"{namespace}.{table}"
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
             spark.sql(f"DROP TABLE {name}")
         cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} "
-                  f"FROM parquet.`{table_path(target, table)}`")
+        rows = f"parquet.`{table_path(target, table)}` AS t"
+        if table == "fact_crime" and table_exists(spark, target, REPLACED):
+            rows += (f" LEFT ANTI JOIN parquet.`{table_path(target, REPLACED)}` AS r "
+                     f"ON t.dr_no = r.dr_no AND t.{BATCH} = r.replaced_in")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM {rows}")
 
 
 def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
@@ -98,6 +105,8 @@ def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
     stored = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     replace_table(build_fact(raw, stored), target, "fact_crime")
     replace_table(spark.createDataFrame([], LOADS_SCHEMA), target, LOADS, LOADS_SCHEMA)
+    if table_exists(spark, target, REPLACED):
+        replace_table(spark.createDataFrame([], REPLACED_SCHEMA), target, REPLACED, REPLACED_SCHEMA)
     if on_table_written:
         on_table_written("fact_crime")
     if namespace:
@@ -107,7 +116,8 @@ def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
 
 def load_delivery(delivery: DataFrame, target: str, batch_id: str,
                   on_table_written: Callable[[str], None] | None = None,
-                  on_new_reports: Callable[[DataFrame], None] | None = None) -> Star:
+                  on_new_reports: Callable[[DataFrame], None] | None = None,
+                  versions: DataFrame | None = None) -> Star:
     """Insert-if-absent load of a later delivery into the warehouse at `target`.
 
     Dimensions grow from all delivered rows (re-sent ones included): a natural key already present
@@ -120,6 +130,9 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     delivery under a new id adds nothing. `on_table_written` is called with each table name once its load folder is
     written; `on_new_reports` gets the reports the load took (their earliest raw version, the
     fact's input columns) after the fact is written, kept in storage for the call.
+
+    With `versions` (dr_no, ingested_at and more of the stored reports), a report that landed before its
+    stored version is taken too; `on_new_reports` then finds the outdated row in column `replaced`.
     """
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
@@ -146,10 +159,14 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     finally:
         profile.unpersist()
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
-    known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
     small = record[0] <= BROADCAST_MAX_ROWS  # bounds the delivery's report numbers
-    reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
-                               ["dr_no"], ["ingested_at"], small_incoming=small)
+    if versions is None:
+        known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
+        reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
+                                   ["dr_no"], ["ingested_at"], small_incoming=small)
+    else:
+        reports = new_or_earlier(first_reports(delivery, FACT_INPUT), versions, "dr_no",
+                                 "ingested_at", small_incoming=small)
     if on_new_reports:
         reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -18,6 +18,11 @@ from blotter import schemas as S
 
 BATCH = "batch"
 FULL_BATCH = "full"
+# Facts that a stream took from a later version before an earlier one arrived: the report and the
+# load folder of the outdated row. Load folders are never rewritten for it; readers leave the row out.
+REPLACED = "replaced_reports"
+REPLACED_SCHEMA = T.StructType([
+    T.StructField("dr_no", T.LongType()), T.StructField("replaced_in", T.StringType())])
 
 
 def table_path(target: str, table: str) -> str:
@@ -82,17 +87,31 @@ def read_table(spark: SparkSession, target: str, table: str,
                exclude_batch: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table with its declared schema, optionally without one load folder."""
     schema = schema or S.STAR_SCHEMAS[table]
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType(), True)])
-    df = spark.read.schema(full).parquet(table_path(target, table))
+    df = read_loads(spark, target, table, schema)
     if exclude_batch is not None:
         df = df.where(F.col(BATCH) != F.lit(exclude_batch))
     return df.select(*schema.fieldNames())
 
 
+def read_loads(spark: SparkSession, target: str, table: str, schema: T.StructType) -> DataFrame:
+    """A stored table's rows with the id of the load that wrote them."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType(), True)])
+    return spark.read.schema(full).parquet(table_path(target, table))
+
+
+def read_current(spark: SparkSession, target: str, table: str, schema: T.StructType) -> DataFrame:
+    """A table with a row per report, without the rows that an earlier version replaced."""
+    if not table_exists(spark, target, REPLACED):
+        return read_table(spark, target, table, schema=schema)
+    rows = read_loads(spark, target, table, schema)
+    gone = read_table(spark, target, REPLACED, schema=REPLACED_SCHEMA).withColumnRenamed(
+        "replaced_in", BATCH)
+    return rows.join(gone, ["dr_no", BATCH], "left_anti").select(*schema.fieldNames())
+
+
 def read_batch(spark: SparkSession, target: str, table: str, batch_id: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Rows one load added to a table."""
     schema = schema or S.STAR_SCHEMAS[table]
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType(), True)])
-    return (spark.read.schema(full).parquet(table_path(target, table))
+    return (read_loads(spark, target, table, schema)
             .where(F.col(BATCH) == F.lit(batch_id)).select(*schema.fieldNames()))

@@ -1,7 +1,8 @@
 """Structured Streaming jobs: raw ingest, fact load and monthly counts as reports arrive.
 
 Each job reads report files as a file stream with the declared schema and handles every
-micro-batch in `foreachBatch` with the same insert-if-absent code as the batch loads. A batch's
+micro-batch in `foreachBatch` with the same code as the batch loads, after checking the columns of
+its files. A report counts through its earliest-ingested version, in whatever order files arrive. A batch's
 writes go to folders named after its batch id and are computed against the tables without those
 folders, so when a restarted query replays the last uncommitted batch it rewrites exactly the
 same rows: nothing is lost or repeated. Progress lives in the checkpoint folder, which must be

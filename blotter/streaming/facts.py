@@ -1,4 +1,8 @@
-"""Continuous fact load: reports enter the star insert-if-absent as they arrive."""
+"""Continuous fact load: reports enter the star as they arrive.
+
+A report counts through its earliest-ingested version. Files need not arrive in that order: when an
+earlier version turns up later, its row is added and the outdated row is listed as replaced.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +18,9 @@ from blotter.functions import normalize_code, occurrence_date
 from blotter.plans.dimensions import AREA_COLS, build_dim_age_group
 from blotter.plans.fact import age_lookup, age_lookup_value
 from blotter.plans.warehouse import load_delivery, run_concurrently
-from blotter.sinks.tables import read_table, replace_table, table_exists, write_batch
-from blotter.streaming.sources import batch_name, check_batch, raw_stream
+from blotter.sinks.tables import (BATCH, REPLACED, REPLACED_SCHEMA, read_current, read_loads,
+                                  read_table, replace_table, table_exists, write_batch)
+from blotter.streaming.sources import BATCH_NAMES, batch_name, checked, raw_stream
 
 # Which raw version each fact row came from, with the natural keys it was resolved by.
 ARRIVALS = "fact_arrivals"
@@ -31,14 +36,15 @@ ARRIVALS_SCHEMA = T.StructType([
 
 def init_star(spark: SparkSession, bands: DataFrame, target: str) -> None:
     """Create an empty star (with its age bands) at `target` unless one is there already."""
+    for table, schema in [(ARRIVALS, ARRIVALS_SCHEMA), (REPLACED, REPLACED_SCHEMA)]:
+        if not table_exists(spark, target, table):
+            replace_table(spark.createDataFrame([], schema), target, table, schema)
     if table_exists(spark, target, "fact_crime"):
         return
     writes = {t: partial(replace_table, spark.createDataFrame([], S.STAR_SCHEMAS[t]), target, t)
               for t in S.DIMENSIONS[:-1]}
     writes["dim_age_group"] = partial(replace_table, build_dim_age_group(bands), target,
                                       "dim_age_group")
-    writes[ARRIVALS] = partial(replace_table, spark.createDataFrame([], ARRIVALS_SCHEMA), target,
-                               ARRIVALS, ARRIVALS_SCHEMA)
     run_concurrently(writes)
     # The fact goes last: its presence marks the star as initialised.
     replace_table(spark.createDataFrame([], S.FACT_CRIME), target, "fact_crime")
@@ -60,20 +66,35 @@ def arrivals(reports: DataFrame, dim_age_group: DataFrame) -> DataFrame:
                     "age_group_label"))
 
 
+def stored_versions(spark: SparkSession, target: str, batch_id: str) -> DataFrame:
+    """(dr_no, ingested_at, batch) of the reports that other loads stored. Reports from batch loads have
+    no recorded landing time; the epoch stands for it, so that no later arrival replaces them."""
+    streamed = read_loads(spark, target, ARRIVALS, ARRIVALS_SCHEMA)
+    loaded = (read_loads(spark, target, "fact_crime", S.FACT_CRIME)
+              .where(~F.col(BATCH).rlike(BATCH_NAMES))
+              .withColumn("ingested_at", F.timestamp_seconds(F.lit(0))))
+    columns = ["dr_no", "ingested_at", BATCH]
+    return streamed.select(columns).union(loaded.select(columns)).where(F.col(BATCH) != batch_id)
+
+
 def load_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
-    """Insert-if-absent load of one micro-batch, recording where its new facts came from."""
-    check_batch(batch)
+    """Load one micro-batch, recording where its new facts came from and which they replace."""
     spark = batch.sparkSession
     bands = read_table(spark, target, "dim_age_group")
 
     def record(reports: DataFrame) -> None:
         write_batch(arrivals(reports, bands), target, ARRIVALS, batch_id, ARRIVALS_SCHEMA)
+        outdated = reports.where("replaced IS NOT NULL").select(
+            "dr_no", F.col(f"replaced.{BATCH}").alias("replaced_in"))
+        write_batch(outdated, target, REPLACED, batch_id, REPLACED_SCHEMA)
 
-    load_delivery(batch, target, batch_id, on_new_reports=record)
+    load_delivery(batch, target, batch_id, on_new_reports=record,
+                  versions=stored_versions(spark, target, batch_id))
 
 
 def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target, ARRIVALS, schema=ARRIVALS_SCHEMA)
+    """The version that each streamed fact row came from."""
+    return read_current(spark, target, ARRIVALS, ARRIVALS_SCHEMA)
 
 
 def start_fact_load(spark: SparkSession, paths: list[str], bands: DataFrame, target: str,
@@ -85,7 +106,7 @@ def start_fact_load(spark: SparkSession, paths: list[str], bands: DataFrame, tar
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            load_arriving(batch, target, batch_name(epoch_id))
+            load_arriving(checked(batch), target, batch_name(epoch_id))
         finally:
             batch.unpersist()
 

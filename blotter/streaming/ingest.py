@@ -13,7 +13,7 @@ from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import require_report_numbers
 from blotter.sinks.tables import read_table, table_exists, write_batch
 from blotter.sources.raw import check_schema
-from blotter.streaming.sources import batch_name, check_batch, raw_stream
+from blotter.streaming.sources import batch_name, checked, raw_stream
 
 HISTORY = "raw_history"
 VERSION = ["dr_no", "ingested_at"]
@@ -58,8 +58,7 @@ def start_raw_ingest(spark: SparkSession, paths: list[str], target: str, checkpo
                      available_now: bool = True) -> StreamingQuery:
     """Stream report files into the raw history; restartable from `checkpoint`."""
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        check_batch(batch)
-        append_versions(batch, target, batch_name(epoch_id))
+        append_versions(checked(batch), target, batch_name(epoch_id))
 
     writer = (raw_stream(spark, paths, max_files_per_trigger).writeStream
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint))

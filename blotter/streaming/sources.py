@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter import schemas as S
-from blotter.sources.raw import check_schema
+from blotter.sources.raw import check_files
+
+FILE = "_file"
+# The ids that `batch_name` gives.
+BATCH_NAMES = "^s[0-9]{10}$"
 
 
 def raw_stream(spark: SparkSession, paths: list[str],
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw report files under `paths` (folders or glob patterns) as one stream, read with the
-    declared schema. Files are taken oldest first, so deliveries arrive in landing order."""
+    declared schema; column `_file` names the file of each row. Files are taken oldest first."""
     def one(path: str) -> DataFrame:
         reader = spark.readStream.schema(S.RAW_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return reader.parquet(path).withColumn(FILE, F.col("_metadata.file_path"))
     return reduce(DataFrame.unionByName, [one(p) for p in paths])
 
 
-def check_batch(batch: DataFrame) -> None:
-    """Reject a micro-batch whose columns differ from the declared raw schema."""
-    check_schema(batch.schema, S.RAW_SCHEMA, "micro-batch")
+def checked(batch: DataFrame) -> DataFrame:
+    """The reports of a micro-batch, after checking the columns that its files really hold. The
+    stream itself reads a renamed column as NULLs."""
+    files = [unquote(r[0]) for r in batch.select(FILE).distinct().collect()]
+    if files:
+        check_files(batch.sparkSession, files, S.RAW_SCHEMA, "micro-batch")
+    return batch.drop(FILE)
 
 
 def batch_name(epoch_id: int) -> str:

@@ -5,6 +5,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from blotter import jobs
 from blotter.plans import quality
@@ -82,3 +83,55 @@ def test_stream_counts_survive_a_restart(spark, landing):
     q.awaitTermination()
     assert _rows(monthly.current_counts(spark, f"{run}/t")) == \
         _rows(monthly.current_counts(spark, f"{once}/t"))
+
+
+@pytest.fixture(scope="module")
+def backwards(spark, landing):
+    """The same reports in files that arrive newest first, with a report that was re-sent with another
+    date and area (made up for the test)."""
+    _, src = landing
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = jobs.raw_reports(spark, src).unionByName(jobs.late_reports(spark, src))
+    moved = rows.orderBy("dr_no", "ingested_at").limit(1).selectExpr(*[{
+        "date_occ": "'01/02/2021 12:00:00 AM' AS date_occ", "area_name": "'Moved' AS area_name",
+        "ingested_at": "ingested_at + INTERVAL 900 DAYS AS ingested_at"}.get(c, c)
+        for c in rows.columns])
+    middle = rows.selectExpr("percentile(unix_micros(ingested_at), 0.5)").first()[0]
+    parts = [moved, rows.where(f"unix_micros(ingested_at) >= {int(middle)}"),
+             rows.where(f"unix_micros(ingested_at) < {int(middle)}")]
+    for i, part in enumerate(parts):
+        path = f"{folder}/part-{i}"
+        part.coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(f"{path}/{f}", (time.time() - 100 + i,) * 2)
+    return f"{folder}/part-*", src
+
+
+def test_earliest_version_counts_in_whatever_order_files_arrive(spark, landing, backwards):
+    src = landing[1]
+    found = []
+    for pattern in (landing[0], backwards[0]):
+        run = tempfile.mkdtemp(prefix="run-")
+        facts.start_fact_load(spark, [pattern], jobs.age_bands(spark, src), f"{run}/t", f"{run}/c",
+                              max_files_per_trigger=1).awaitTermination()
+        monthly.start_monthly_counts(spark, [pattern], f"{run}/m", f"{run}/d",
+                                     max_files_per_trigger=1).awaitTermination()
+        star = read_star(spark, f"{run}/t")
+        assert star["fact_crime"].count() == star["fact_crime"].select("dr_no").distinct().count()
+        dated = (star["fact_crime"].join(star["dim_date"], "date_key")
+                 .select("dr_no", "date_occ", "vict_age", "lat"))
+        found.append([_rows(facts.read_arrivals(spark, f"{run}/t")), _rows(dated),
+                      _rows(monthly.current_counts(spark, f"{run}/m"))])
+    assert found[0] == found[1]
+
+
+def test_stream_rejects_a_file_with_a_renamed_column(spark, landing):
+    _, src = landing
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = jobs.late_reports(spark, src)
+    rows.write.parquet(f"{folder}/part-0")
+    rows.withColumnRenamed("area_name", "division").write.parquet(f"{folder}/part-1")
+    run = tempfile.mkdtemp(prefix="run-")
+    q = ingest.start_raw_ingest(spark, [f"{folder}/part-*"], f"{run}/t", f"{run}/c")
+    with pytest.raises(StreamingQueryException, match="differ from the declared"):
+        q.awaitTermination()
