@@ -322,9 +322,10 @@ def monthly_division_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _monthly(spark, source_dir)
 
 
-def division_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+def division_volatility(spark: SparkSession, source_dir: str,
+                        min_incidents: int | None = None) -> DataFrame:
     """Divisions ranked by the coefficient of variation of monthly counts."""
-    return volatility.division_volatility(_monthly(spark, source_dir))
+    return volatility.division_volatility(_monthly(spark, source_dir), min_incidents)
 
 
 def division_volatility_zero_filled(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,9 +368,10 @@ def baseline_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
     return volatility.baseline_deviation(_monthly(spark, source_dir))
 
 
-def volatility_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+def volatility_dashboard(spark: SparkSession, source_dir: str,
+                         min_incidents: int | None = None) -> DataFrame:
     """Per division and month: incidents, gap, demand, volatility and rank."""
-    return volatility.volatility_dashboard(_monthly(spark, source_dir))
+    return volatility.volatility_dashboard(_monthly(spark, source_dir), min_incidents)
 
 
 def localized_instability_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -397,56 +399,70 @@ def weapon_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.weapon_flags(dims.build_dim_weapon(raw_reports(spark, source_dir)))
 
 
-def weapon_risk_by_premise(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weapon rate per premises type above 1,000 incidents (text rule)."""
-    return risk.weapon_risk_by_premise(warehouse_for(spark, source_dir))
+def weapon_risk_by_premise(spark: SparkSession, source_dir: str, rule: str = "description",
+                           min_incidents: int | None = 1000) -> DataFrame:
+    """Weapon rate per premises type above `min_incidents`."""
+    return risk.weapon_risk_by_premise(warehouse_for(spark, source_dir), rule, min_incidents)
 
 
-def weapon_risk_by_premise_code_rule(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weapon rate per premises type above 2,000 incidents (code rule)."""
-    return risk.weapon_risk_by_premise(warehouse_for(spark, source_dir), "code", 2000)
+def weapon_risk_by_premise_code_rule(spark: SparkSession, source_dir: str,
+                                     min_incidents: int | None = 2000) -> DataFrame:
+    """Weapon rate per premises type above `min_incidents`, by weapon code."""
+    return risk.weapon_risk_by_premise(warehouse_for(spark, source_dir), "code", min_incidents)
 
 
-def weapon_risk_by_premise_division(spark: SparkSession, source_dir: str) -> DataFrame:
+def weapon_risk_by_premise_division(spark: SparkSession, source_dir: str, rule: str = "code",
+                                    min_premise: int | None = 2000,
+                                    min_division: int | None = 45000) -> DataFrame:
     """Weapon rate per premises type and division under both thresholds."""
-    return risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir))
+    return risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir), rule, min_premise,
+                                                min_division)
 
 
-def weapon_risk_by_division(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Incidents and weapon rate per division above 45,000 incidents."""
-    return risk.weapon_risk_by_division(warehouse_for(spark, source_dir))
+def weapon_risk_by_division(spark: SparkSession, source_dir: str, rule: str = "description",
+                            min_division: int | None = 45000) -> DataFrame:
+    """Incidents and weapon rate per division above `min_division` incidents."""
+    return risk.weapon_risk_by_division(warehouse_for(spark, source_dir), rule, min_division)
 
 
-def weapon_risk_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+def weapon_risk_spread(spark: SparkSession, source_dir: str, rule: str = "code",
+                       min_premise: int | None = 2000,
+                       min_division: int | None = 45000) -> DataFrame:
     """Lowest and highest division weapon rate per premises type."""
-    return risk.weapon_risk_spread(
-        risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir)))
+    return risk.weapon_risk_spread(weapon_risk_by_premise_division(
+        spark, source_dir, rule, min_premise, min_division))
 
 
-def weapon_risk_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def weapon_risk_matrix(spark: SparkSession, source_dir: str, rule: str = "code",
+                       min_premise: int | None = 2000,
+                       min_division: int | None = 45000) -> DataFrame:
     """Premises types by divisions, weapon rate in each cell."""
-    return risk.weapon_risk_matrix(
-        risk.weapon_risk_by_premise_division(warehouse_for(spark, source_dir)))
+    return risk.weapon_risk_matrix(weapon_risk_by_premise_division(
+        spark, source_dir, rule, min_premise, min_division))
 
 
-def weapon_risk_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+def weapon_risk_analysis(spark: SparkSession, source_dir: str, min_premise: int | None = 2000,
+                         min_division: int | None = 45000) -> DataFrame:
     """Local weapon rate beside the premises' and division's overall rates."""
-    return risk.weapon_risk_analysis(warehouse_for(spark, source_dir))
+    return risk.weapon_risk_analysis(warehouse_for(spark, source_dir), min_premise, min_division)
 
 
-def premises_volume_vs_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def premises_volume_vs_risk(spark: SparkSession, source_dir: str, rule: str = "description",
+                            min_incidents: int | None = 1000) -> DataFrame:
     """Busy places against risky ones: volume and weapon-rate ranks."""
-    return risk.premises_volume_vs_risk(warehouse_for(spark, source_dir))
+    return risk.premises_volume_vs_risk(warehouse_for(spark, source_dir), rule, min_incidents)
 
 
-def high_volume_premises(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Premises types with more than 1,000 incidents."""
-    return risk.high_volume_premises(warehouse_for(spark, source_dir))
+def high_volume_premises(spark: SparkSession, source_dir: str,
+                         min_incidents: int = 1000) -> DataFrame:
+    """Premises types with more than `min_incidents` incidents."""
+    return risk.high_volume_premises(warehouse_for(spark, source_dir), min_incidents)
 
 
-def top_risky_premises(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten premises types with the highest weapon rate (ties included)."""
-    return risk.top_risky_premises(warehouse_for(spark, source_dir))
+def top_risky_premises(spark: SparkSession, source_dir: str, k: int = 10,
+                       rule: str = "description", min_incidents: int = 1000) -> DataFrame:
+    """The `k` premises types with the highest weapon rate (ties included)."""
+    return risk.top_risky_premises(warehouse_for(spark, source_dir), k, rule, min_incidents)
 
 
 # ------------------------------------------------------------------ reports

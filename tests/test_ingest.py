@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from blotter import jobs
 from blotter import schemas as S
 from blotter.__main__ import main as cli
@@ -40,3 +42,13 @@ def test_command_line_load_adds_late_reports(spark, data_dir):
     ids = (jobs.raw_reports(spark, src).unionByName(jobs.late_reports(spark, src))
            .select("dr_no").distinct().count())
     assert fact.count() == ids
+
+
+def test_command_line_sets_job_parameters(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="run-") + "/rows"
+    job = ["job", "weapon_risk_by_division", "--source-dir", f"{data_dir}/sf0.001", "--out", out]
+    cli([*job, "--set", "min_division=45", "--set", "rule=code"])
+    rows = spark.read.parquet(out).collect()
+    assert rows and min(r.incidents for r in rows) > 45
+    with pytest.raises(SystemExit):
+        cli([*job, "--set", "min_divisions=45"])
