@@ -32,6 +32,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 LONG_PIECE = 256
 # Rows of one Arrow batch are handled in groups of about this many bytes of text.
 GROUP_BYTES = 14 << 20
+# The recursive query keeps every round of merges until it ends, so it takes a group's distinct pieces
+# in parts of about this many bytes.
+MERGE_BYTES = 512 << 10
 
 # Positions stay gapless, so neighbours meet in an equi-join. `choice` packs rank and position, so
 # its minimum is the leftmost pair of smallest rank; a piece without such a pair is done.
@@ -115,7 +118,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
         for batch in _groups(batches):
             lists = batch.column(len(others))
             words = lists.flatten().dictionary_encode()
-            tokens = _merge(con, words.dictionary, single, merges).take(words.indices)
+            distinct = pa.concat_arrays([_merge(con, part, single, merges)
+                                         for part in _parts(words.dictionary)])
+            tokens = distinct.take(words.indices)
             ends = tokens.offsets.to_numpy()[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
             yield _with_binary(batch, ends, tokens.values, ids_col)
 
@@ -170,6 +175,13 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, step)
 
 
+def _parts(pieces: pa.Array) -> Iterator[pa.Array]:
+    """Slices of the pieces of about MERGE_BYTES, one at least."""
+    step = max(1, len(pieces) * MERGE_BYTES // max(1, pieces.nbytes))
+    for start in range(0, max(1, len(pieces)), step):
+        yield pieces.slice(start, step)
+
+
 def _binary(offsets: np.ndarray, data) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
                                  [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)),
