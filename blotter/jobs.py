@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from blotter import schemas as S
 from blotter.operators.lookups import row_counts
 from blotter.plans import dimensions as dims
-from blotter.plans import profiling, quality, reports, risk, volatility
+from blotter.plans import (armed, cases, demand, hotspots, profiling, quality, reports, risk,
+                           volatility)
 from blotter.plans.fact import build_fact
 from blotter.plans.warehouse import (Star, added_by_load, build_crime_warehouse as build,
                                      load_delivery, read_star)
@@ -512,6 +513,43 @@ def offence_volume_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.offence_volume_ranking(warehouse_for(spark, source_dir))
 
 
+def shift_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average incidents per division, weekday and hour of the day."""
+    return demand.shift_demand_profile(warehouse_for(spark, source_dir))
+
+
+def forecast_division_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected incidents per division for the latest six months and the six to come."""
+    return demand.forecast_division_demand(_monthly(spark, source_dir))
+
+
+def location_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map cells ranked by how much incidents cluster in and around them."""
+    return hotspots.location_hotspots(warehouse_for(spark, source_dir))
+
+
+# ------------------------------------------------------------------ cases
+
+def case_outcomes_by_offence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest case statuses per offence over both deliveries, with their shares."""
+    return cases.case_outcomes_by_offence(
+        raw_reports(spark, source_dir).unionByName(late_reports(spark, source_dir)))
+
+
+def case_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the statuses of crime_reports, add those of the late delivery; returns the periods."""
+    target = new_run_dir(spark, "cases")
+    cases.load_statuses(raw_reports(spark, source_dir), target, REPORTS)
+    cases.load_statuses(late_reports(spark, source_dir), target, LATE)
+    return cases.case_status_history(spark, target)
+
+
+def predict_weapon_involvement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that a weapon is involved, for each report that the late delivery adds."""
+    return armed.predict_weapon_involvement(raw_reports(spark, source_dir),
+                                            late_reports(spark, source_dir))
+
+
 # ------------------------------------------------------------------ streams
 
 def _stream_paths(source_dir: str) -> list[str]:
