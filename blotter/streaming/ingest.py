@@ -40,13 +40,12 @@ def append_versions(delivery: DataFrame, target: str, batch_id: str, table: str
     check_schema(delivery.schema, schema, "delivery")
     spark = delivery.sparkSession
     versions = distinct_versions(require_report_numbers(delivery), VERSION)
-    lo, hi = delivery.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    lo, hi, rows = delivery.agg(F.min("ingested_at"), F.max("ingested_at"), F.count(F.lit(1))).first()
     new = versions
     if lo is not None and table_exists(spark, target, table):
         stored = (read_table(spark, target, table, exclude_batch=batch_id, schema=schema)
                   .where(F.col("ingested_at").between(F.lit(lo), F.lit(hi))).select(*VERSION))
-        small = delivery.count() <= BROADCAST_MAX_ROWS
-        new = absent_rows(versions, stored, VERSION, small_incoming=small)
+        new = absent_rows(versions, stored, VERSION, small_incoming=rows <= BROADCAST_MAX_ROWS)
     write_batch(new.sortWithinPartitions("ingested_at"), target, table, batch_id, schema)
 
 
