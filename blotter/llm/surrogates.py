@@ -182,8 +182,14 @@ def _email(value: str, random: Random) -> str:
 
 
 def _secret(value: str, random: Random) -> str:
+    """Same prefix and format, but a value made mostly of symbols gets letters for them: it would
+    hardly change otherwise."""
     prefix = re.match(r"AKIA|gh[pousr]_|", value)[0]
-    return prefix + _alike(value[len(prefix):], random)
+    rest = value[len(prefix):]
+    drawn = [c.isalpha() or c.isdigit() for c in rest]
+    if sum(drawn) < 6:
+        rest = "".join(c if d else "x" for c, d in zip(rest, drawn, strict=True))
+    return prefix + _alike(rest, random)
 
 
 def _card(value: str, random: Random) -> str:
