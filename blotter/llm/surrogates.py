@@ -40,6 +40,9 @@ ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items())
 # Texts without any of these hold no entity.
 HINT = re.compile(r"[0-9@]|M[rsm]|Frau|Herr|password|secret|token|api_key")
 
+# Kinds whose surrogates may become longer, or come from a larger range.
+GROWING = {"email", "secret", "ip", "woman", "man"}
+
 # Consonants and vowels of the scripts in which names can be made up.
 SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou"), "greek": ("βγδκλμνπρστφ", "αεηιο"),
            "cyrillic": ("бвгдклмнпрст", "аеиоу")}
@@ -150,9 +153,14 @@ def _replace(text: str | None, draws: dict[str, int], key: bytes) -> tuple[str |
 
 
 def _draw(kind: str, value: str, draw: int, key: bytes) -> str:
-    """The surrogate of an entity, in the spelling-independent form."""
+    """The surrogate of an entity, in the spelling-independent form.
+
+    Where a surrogate is as long as its entity, there may be more entities than surrogates of that
+    length. So with every third draw the entity counts as two letters longer.
+    """
     random = Random(hmac.digest(key, f"{kind}:{draw}:{value}".encode(), hashlib.sha256))
-    return GENERATORS[kind](value, random)
+    longer = "xx" * (draw // 3) if kind in GROWING else ""
+    return GENERATORS[kind](value + longer if kind != "email" else longer + value, random)
 
 
 def _dress(kind: str, mention: str, surrogate: str) -> str:
@@ -192,6 +200,12 @@ def _secret(value: str, random: Random) -> str:
     return prefix + _alike(rest, random)
 
 
+def _ip(value: str, random: Random) -> str:
+    """Private addresses, or reserved ones where those run out."""
+    first = 10 if value[-1].isdigit() else random.randrange(240, 255)
+    return f"{first}." + ".".join(str(random.randrange(256)) for _ in range(3))
+
+
 def _card(value: str, random: Random) -> str:
     """Same network digit and length; passes the Luhn check if the original does."""
     digits = value[0] + _alike(value[1:-1], random)
@@ -236,7 +250,7 @@ def _name(ending: Callable[[str, Random], str]) -> Callable[[str, Random], str]:
 GENERATORS: dict[str, Callable[[str, Random], str]] = {
     "email": _email, "secret": _secret, "iban": _iban, "card": _card, "phone": _phone,
     "ssn": lambda value, random: "9" + _alike(value[1:], random),  # 9xx is never issued
-    "ip": lambda value, random: "10." + ".".join(str(random.randrange(256)) for _ in range(3)),
+    "ip": _ip,
     # Women's given names end in the script's "a", men's in its "o".
     "woman": _name(lambda vowels, random: vowels[0]),
     "man": _name(lambda vowels, random: "о" if vowels[0] == "а" else "ο" if vowels[0] == "α" else "o"),
