@@ -144,7 +144,9 @@ def repeated_stretches(texts: DataFrame, windows: Windows, other_text: bool) ->
                                 | (stretch[order][1:] != stretch[order][:-1]))[:len(order)]
                 earliest = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
                 settled = np.empty(len(order), bool)
-                settled[order] = (found[order] > found[earliest]) | (~new & (not other_text))
+                # A row that repeats an id brings the earliest copy again, which is no repeat of itself.
+                later = (found[order] == found[earliest]) & (start[order] > start[earliest])
+                settled[order] = (found[order] > found[earliest]) | (later & (not other_text))
                 anchor = np.where(settled, (found * 0x2545F4914F6CDD1D) ^ (start * 0x1B873593), anchor)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found), pa.array(start.astype(np.int32)), pa.array(symbols.astype(np.int32)),
