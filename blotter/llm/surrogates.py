@@ -4,6 +4,11 @@ Every detected entity gets a made-up value of its own kind and format, derived f
 same entity reads the same everywhere, whatever its spelling, and two entities never become one. The
 corpus's distinct entities are checked for that: where two surrogates collide, or one equals a real
 entity, it is drawn again.
+
+People are found by their titles: one or two capitalised words after Mr., Mrs., Ms., Herr, Frau or Mme.
+Wherever the same text has one of these words capitalised again, with or without a title, it is
+replaced too. Each word has a surrogate of its own, so "Mr. John Smith", "Mr. Smith" and "Smith" stay
+one person. People whom a text never gives a title are not found.
 """
 
 from __future__ import annotations
@@ -37,11 +42,16 @@ PATTERNS = {
     "man": r"(?:(?<=\bMr\. )|(?<=\bHerr ))[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
+# A word that may be part of a name.
+CAPITALISED = re.compile(r"(?<!\w)[^\W\d_a-z][^\W\d_]+(?!\w)")
+NAMES = ("woman", "man", "surname")
+# Country codes: no code is the beginning of another.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 # Texts without any of these hold no entity.
 HINT = re.compile(r"[0-9@]|M[rsm]|Frau|Herr|password|secret|token|api_key")
 
 # Kinds whose surrogates may become longer, or come from a larger range.
-GROWING = {"email", "secret", "ip", "woman", "man"}
+GROWING = {"email", "secret", "ip", *NAMES}
 
 # Consonants and vowels of the scripts in which names can be made up.
 SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou"), "greek": ("βγδκλμνπρστφ", "αεηιο"),
@@ -57,8 +67,9 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             at, kinds, values = [], [], []
             for i, text in enumerate(batch.column(1)):
-                for kind, value in dict.fromkeys((m.lastgroup, _canonical(m.lastgroup, m[0]))
-                                                 for m in _mentions(text.as_py())):
+                for kind, value in dict.fromkeys((kind, _canonical(kind, part))
+                                                 for _, parts in _mentions(text.as_py())
+                                                 for kind, part in parts):
                     at.append(i)
                     kinds.append(kind)
                     values.append(value)
@@ -103,7 +114,8 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
 
 def _redrawn(entities: DataFrame, key: bytes) -> DataFrame:
     """The entities whose first surrogate would not do, with the number of the draw that does: no
-    surrogate of a kind is given twice, and none equals a real entity of that kind."""
+    surrogate of a kind is given twice, and none equals a real entity of that kind. All parts of names
+    count as one kind here."""
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +124,15 @@ def _redrawn(entities: DataFrame, key: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(drawn, pa.string())],
                                              names=["kind", "value", "draw", "surrogate"])
 
-    real = entities.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-    same = Window.partitionBy("kind", "surrogate").orderBy("draw", "value")
+    group = F.when(F.col("kind").isin(*NAMES), "name").otherwise(F.col("kind")).alias("group")
+    real = (entities.select(group, F.col("value").alias("surrogate")).distinct()
+            .withColumn("real", F.lit(True)))
+    same = Window.partitionBy("group", "surrogate").orderBy("draw", "value", "kind")
     current = entities.withColumn("draw", F.lit(0))
     while True:
         drawn = current.mapInArrow(draw, "kind string, value string, draw int, surrogate string")
         clash = (F.row_number().over(same) > 1) | F.coalesce("real", F.lit(False))
-        current = store(drawn.join(real, ["kind", "surrogate"], "left").withColumn("clash", clash)
+        current = store(drawn.select("*", group).join(real, ["group", "surrogate"], "left").withColumn("clash", clash)
                         .select("kind", "value", "draw", "clash"), "surrogates")
         if current.where("clash").isEmpty():
             return current.where("draw > 0").select("kind", "value", "draw")
@@ -126,30 +140,57 @@ def _redrawn(entities: DataFrame, key: bytes) -> DataFrame:
                                  .alias("draw"))
 
 
-def _mentions(text: str | None) -> Iterable[re.Match]:
-    return ENTITY.finditer(text) if text and HINT.search(text) else ()
+def _mentions(text: str | None) -> list[tuple[int, list[tuple[str, str]]]]:
+    """Where each mention of an entity starts, with the kind and text of its parts. Names have a part
+    for each word, with a space between; all others have one."""
+    if not text or not HINT.search(text):
+        return []
+    found = list(ENTITY.finditer(text))
+    people = [(m.lastgroup, m[0].lower().split(" ")) for m in found if m.lastgroup in NAMES]
+    # A word that is a surname somewhere in the text is one throughout.
+    roles = {words[-1]: "surname" for _, words in people}
+    for kind, words in people:
+        for word in words[:-1]:
+            roles.setdefault(word, kind)
+    mentions, end = [], 0
+    for match in [*found, None]:
+        last = len(text)
+        for word in CAPITALISED.finditer(text, end, match.start() if match else len(text)) if roles else ():
+            kind = roles.get(word[0].lower())
+            if kind and not word[0][0].islower():
+                if word.start() == last + 1 and text[last] == " ":
+                    mentions[-1][1].append((kind, word[0]))
+                else:
+                    mentions.append((word.start(), [(kind, word[0])]))
+                last = word.end()
+        if match:
+            named = match.lastgroup in NAMES
+            mentions.append((match.start(), [(roles[w.lower()], w) for w in match[0].split(" ")] if named
+                             else [(match.lastgroup, match[0])]))
+            end = match.end()
+    return mentions
 
 
 def _canonical(kind: str, mention: str) -> str:
-    """Equal for all spellings of one entity."""
+    """Equal for all spellings of one entity. Phone numbers go without country code and leading zero,
+    which not every spelling has."""
     if kind in ("card", "ssn", "phone"):
-        return re.sub(r"\D", "", mention)
+        digits = re.sub(r"\D", "", mention)
+        if kind == "phone":
+            digits = digits[COUNTRY.match(digits).end() if mention[0] == "+" else 0:].removeprefix("0")
+        return digits
     return {"iban": mention.replace(" ", ""), "secret": mention}.get(kind, mention.lower())
 
 
 def _replace(text: str | None, draws: dict[str, int], key: bytes) -> tuple[str | None, int]:
-    count = 0
-
-    def surrogate(match: re.Match) -> str:
-        nonlocal count
-        count += 1
-        kind, mention = match.lastgroup, match[0]
-        value = _canonical(kind, mention)
-        return _dress(kind, mention, _draw(kind, value, draws.get(f"{kind}:{value}", 0), key))
-
-    if text and HINT.search(text):
-        text = ENTITY.sub(surrogate, text)
-    return text, count
+    mentions, done, end = _mentions(text), [], 0
+    for start, parts in mentions:
+        values = [_canonical(kind, part) for kind, part in parts]
+        done += text[end:start], " ".join(
+            _dress(kind, part, _draw(kind, value, draws.get(f"{kind}:{value}", 0), key))
+            for (kind, part), value in zip(parts, values, strict=True))
+        end = start + len(" ".join(part for _, part in parts))
+    return "".join([*done, text[end:]]) if mentions else text, len(mentions)
 
 
 def _draw(kind: str, value: str, draw: int, key: bytes) -> str:
@@ -166,9 +207,11 @@ def _draw(kind: str, value: str, draw: int, key: bytes) -> str:
 def _dress(kind: str, mention: str, surrogate: str) -> str:
     """The surrogate in the mention's own layout: separators, or upper and lower case."""
     if kind in ("card", "ssn", "phone", "iban"):
-        rest = iter(surrogate)
+        # What the surrogate does not cover, a country code, stays.
+        whole = "".join(c for c in mention if c.isalnum())
+        rest = iter(whole[:-len(surrogate)] + surrogate)
         return "".join(next(rest) if c.isalnum() else c for c in mention)
-    if kind in ("woman", "man"):
+    if kind in NAMES:
         return surrogate.upper() if mention.isupper() else surrogate.title()
     return surrogate.upper() if kind == "email" and mention.isupper() else surrogate
 
@@ -226,32 +269,27 @@ def _iban(value: str, random: Random) -> str:
     return f"{value[:2]}{98 - int(number) % 97:02d}{account}"
 
 
-def _phone(value: str, random: Random) -> str:
-    """Same country code, what is before the last ten digits."""
-    code = value[:-10]
-    return code + random.choice("23456789") + _alike(value[len(code) + 1:], random)
-
-
-def _name(ending: Callable[[str, Random], str]) -> Callable[[str, Random], str]:
-    """Pronounceable names of as many words, in the script of the original."""
+def _name(ending: Callable[[str, str, Random], str]) -> Callable[[str, Random], str]:
+    """Pronounceable words in the script of the original."""
 
     def make(value: str, random: Random) -> str:
         script = ("cyrillic" if re.search("[Ѐ-ӿ]", value) else
                   "greek" if re.search("[Ͱ-Ͽ]", value) else "latin")
         consonants, vowels = SCRIPTS[script]
-        words = ["".join(random.choice(consonants) + random.choice(vowels)
-                         for _ in range(max(2, len(w) // 2))) for w in value.split(" ")]
-        words[0] = words[0][:-1] + ending(vowels, random) if len(words) > 1 else words[0]
-        return " ".join(words)
+        word = "".join(random.choice(consonants) + random.choice(vowels)
+                       for _ in range(max(2, len(value) // 2)))
+        return word[:-1] + ending(consonants, vowels, random)
 
     return make
 
 
 GENERATORS: dict[str, Callable[[str, Random], str]] = {
-    "email": _email, "secret": _secret, "iban": _iban, "card": _card, "phone": _phone,
+    "email": _email, "secret": _secret, "iban": _iban, "card": _card,
+    "phone": lambda value, random: random.choice("23456789") + _alike(value[1:], random),
     "ssn": lambda value, random: "9" + _alike(value[1:], random),  # 9xx is never issued
     "ip": _ip,
-    # Women's given names end in the script's "a", men's in its "o".
-    "woman": _name(lambda vowels, random: vowels[0]),
-    "man": _name(lambda vowels, random: "о" if vowels[0] == "а" else "ο" if vowels[0] == "α" else "o"),
+    # Women's given names end in the script's "a", men's in its "o", surnames in a consonant.
+    "woman": _name(lambda consonants, vowels, random: vowels[0]),
+    "man": _name(lambda consonants, vowels, random: {"а": "о", "α": "ο"}.get(vowels[0], "o")),
+    "surname": _name(lambda consonants, vowels, random: random.choice(vowels) + random.choice(consonants)),
 }
