@@ -94,10 +94,13 @@ def mix(rows: DataFrame, schedules: Sequence[Sequence[float]], size_col: str,
             .repartitionByRange(first, "order").sortWithinPartitions(first, "order").drop("order"))
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """The documents of a `mix` in the order training meets them, repeats included."""
+def training_order(mixed: DataFrame, position_col: str = "position") -> DataFrame:
+    """The documents of a `mix` in the order training meets them, repeats included, with the moment
+    from 0 to 1 in `position_col`: stored rows may be read in another order. An extra column of that
+    name is replaced."""
     due = mixed.select("document", F.explode("positions").alias("_moment"))
-    return (due.repartitionByRange("_moment").sortWithinPartitions("_moment").select("document.*"))
+    return (due.repartitionByRange("_moment").sortWithinPartitions("_moment")
+            .select("document.*", "_moment").withColumn(position_col, F.col("_moment")).drop("_moment"))
 
 
 def _area(weights: Sequence[float]) -> float:

@@ -33,14 +33,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, each as often as its source's target asks for."""
+    """Documents in training order, each as often as its source's target asks for; `position` is the
+    moment of training, from 0 to 1, at which a row is due."""
     mixed = mixing.mix(docs.withColumn("_words", word_count("text")), queries.SCHEDULES, "_words",
                        max_repeats=queries.MAX_REPEATS)
     return mixing.training_order(mixed).drop("_words")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with their number and whether they decode to the text."""
+    """Token ids of every document, with their number and whether they decode to the text. Sorted by
+    `position`, the rows are in training order."""
     vocabulary = byte_pairs.read_vocabulary(spark, queries.tokenizer_file())
     rows = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     decoded = byte_pairs.decode(byte_pairs.encode(rows, vocabulary), vocabulary, bytes_col="_bytes")
