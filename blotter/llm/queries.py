@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (byte_pairs, exact_copies, mixing, neighbours, quality, repeated_bytes,
+from blotter.llm import (byte_pairs, credentials, exact_copies, mixing, neighbours, quality, repeated_bytes,
                          repeated_words, sharding, simhash, surrogates)
 from blotter.llm.storage import store
 from blotter.llm.text import word_count
@@ -126,3 +126,20 @@ def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and how many mentions were."""
     key = os.environ.get(SURROGATE_KEY, "a key for trial runs").encode()
     return surrogates.replace_entities(documents(spark, source_dir).select("doc_id", "text"), key)
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, joined by commas; how many there are of the three
+    basic kinds, and a digest of those."""
+    found = credentials.find_secrets(documents(spark, source_dir))
+    kinds = ["assign", "access", "hex"]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*names: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*names))
+
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+                        F.sha2(joined(of(*kinds)), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
