@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.columns import order_of
+
 # A source's running totals are built per bucket of documents, so that no task sees a whole source.
 BUCKET_BITS = 12
 
@@ -76,7 +78,7 @@ def mix(rows: DataFrame, schedules: Sequence[Sequence[float]], size_col: str,
     starts = totals.select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
                            (F.sum("bucket_size").over(by_bucket) - F.col("bucket_size")).alias("start"))
     starts = starts.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
-    inside = (Window.partitionBy("source", "bucket").orderBy("order", "size", "document")
+    inside = (Window.partitionBy("source", "bucket").orderBy("order", "size", *order_of(rows, rows.columns, "document"))
               .rowsBetween(Window.unboundedPreceding, 0))
     placed = (sized.withColumn("_end", F.sum("size").over(inside))
               .join(starts, F.col("source").eqNullSafe(F.col("_source"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from blotter.llm.text import word_count
 SHARDS = 24
 NEIGHBOURS = 10
 QUALITY_THRESHOLD = 0.3
-# Key of the surrogates where a deployment sets none of its own.
+# Environment variable with the key of the surrogates.
 SURROGATE_KEY = "SURROGATE_KEY"
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_RADIUS = 4
@@ -123,8 +124,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with its personal data replaced, and how many mentions were."""
-    key = os.environ.get(SURROGATE_KEY, "a key for trial runs").encode()
+    """Every document with its personal data replaced, and how many mentions were. Without a key of its
+    own, each run draws one, and its surrogates match those of no other."""
+    key = os.environ.get(SURROGATE_KEY, "").encode() or secrets.token_bytes(32)
     return surrogates.replace_entities(documents(spark, source_dir).select("doc_id", "text"), key)
 
 

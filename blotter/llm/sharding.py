@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.columns import order_of
+
 RING_BITS = 32
 # The ring is also cut into equal cells, so that a key finds its point by an equi-join.
 CELL_BITS = 13
@@ -31,28 +33,28 @@ def assign_shards(rows: DataFrame, shards: int, key_col: str = "doc_id",
     spark = rows.sparkSession
     nodes = _virtual_nodes(spark, shards, points_per_shard)
     ring = F.broadcast(_cells(spark, [position for position, _ in nodes]))
-    place = F.shiftrightunsigned(F.xxhash64(F.col(f"`{key_col}`")), 64 - RING_BITS)
+    place = F.shiftrightunsigned(F.xxhash64("key"), 64 - RING_BITS)
 
     def on_ring(df: DataFrame) -> DataFrame:
-        cell = F.shiftright(F.col("_place"), RING_BITS - CELL_BITS).cast("int")
-        return (df.withColumn("_place", place)
-                .join(ring, (cell == ring["_cell"]) & (F.col("_place") >= ring["_from"])
-                      & (F.col("_place") < ring["_to"]))
-                .drop("_cell", "_from", "_to"))
-
-    counts = dict(on_ring(rows.select(f"`{key_col}`")).groupBy("_node").count().collect())
+        cell = F.shiftright(F.col("place"), RING_BITS - CELL_BITS).cast("int")
+        return (df.withColumn("place", place)
+                .join(ring, (cell == ring["cell"]) & (F.col("place") >= ring["from"])
+                      & (F.col("place") < ring["to"]))
+                .drop("cell", "from", "to"))
+
+    key = F.col(f"`{key_col}`").alias("key")
+    counts = dict(on_ring(rows.select(key)).groupBy("node").count().collect())
     spans = _fill(counts, [shard for _, shard in nodes], shards)
     taken = F.broadcast(spark.createDataFrame(
-        spans, "_at int, _low long, _high long, shard int, _slot long"))
+        spans, "at int, low long, high long, shard int, first_slot long"))
 
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    order = Window.partitionBy("_node").orderBy("_place", *[f"`{c}`" for c in kept])
-    numbered = (on_ring(rows.select(*[f"`{c}`" for c in kept]))
-                .withColumn("_rank", F.row_number().over(order).cast("long") - 1))
-    return (numbered.join(taken, (F.col("_node") == F.col("_at")) & (F.col("_rank") >= F.col("_low"))
-                          & (F.col("_rank") < F.col("_high")))
-            .select(*[f"`{c}`" for c in kept], "shard",
-                    (F.col("_slot") + F.col("_rank") - F.col("_low")).alias("slot")))
+    order = Window.partitionBy("node").orderBy("place", *order_of(rows, kept, "row"))
+    numbered = (on_ring(rows.select(key, F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")))
+                .withColumn("rank", F.row_number().over(order).cast("long") - 1))
+    return (numbered.join(taken, (F.col("node") == F.col("at")) & (F.col("rank") >= F.col("low"))
+                          & (F.col("rank") < F.col("high")))
+            .select("row.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("low")).alias("slot")))
 
 
 def _virtual_nodes(spark: SparkSession, shards: int, points: int) -> list[tuple[int, int]]:
@@ -64,7 +66,7 @@ def _virtual_nodes(spark: SparkSession, shards: int, points: int) -> list[tuple[
 
 
 def _cells(spark: SparkSession, positions: Sequence[int]) -> DataFrame:
-    """The arcs that end at each node, cut at cell borders: _cell, _from, _to (exclusive), _node."""
+    """The arcs that end at each node, cut at cell borders: cell, from, to (exclusive), node."""
     width, arcs, start = 1 << (RING_BITS - CELL_BITS), [], 0
     ends = [*((p + 1, n) for n, p in enumerate(positions)), (1 << RING_BITS, 0)]
     for end, node in ends:  # past the last node, the ring begins again at the first
@@ -72,7 +74,7 @@ def _cells(spark: SparkSession, positions: Sequence[int]) -> DataFrame:
             stop = min(end, (start // width + 1) * width)
             arcs.append((start // width, start, stop, node))
             start = stop
-    return spark.createDataFrame(arcs, "_cell int, _from long, _to long, _node int")
+    return spark.createDataFrame(arcs, "cell int, from long, to long, node int")
 
 
 def _fill(counts: dict[int, int], owners: Sequence[int], shards: int) -> list[tuple]:

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.columns import free_name
 from blotter.llm.components import connected_components
 from blotter.llm.storage import store
 
@@ -71,12 +72,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the rows that another row of smaller id represents. Rows that repeat the
-    smallest id of a component all stay, as do rows with a NULL id."""
+    smallest id of a component all stay, as do rows with a NULL id. NULL and empty texts resemble each
+    other; long texts count as a whole. Extra columns pass unchanged; an empty table stays empty."""
+    name = free_name(docs, "dropped")
     labels = near_duplicates(docs.where(F.col(f"`{id_col}`").isNotNull()), shingle_words, radius,
                              id_col, text_col)
     dropped = labels.where(F.col("component_id") != F.col(id_col)).select(
-        F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(f"`{id_col}`") == F.col("_dropped"), "left_anti")
+        F.col(id_col).alias(name)).distinct()
+    return docs.join(dropped, F.col(f"`{id_col}`") == F.col(name), "left_anti")
 
 
 def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:

@@ -18,11 +18,13 @@ import hmac
 import re
 from collections.abc import Callable, Iterable, Iterator
 from random import Random
+from string import ascii_lowercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.columns import free_name
 from blotter.llm.storage import store
 
 # What counts as personal data, by kind. Where several match at a place, the first kind wins.
@@ -52,6 +54,8 @@ HINT = re.compile(r"[0-9@]|M[rsm]|Frau|Herr|password|secret|token|api_key")
 
 # Kinds whose surrogates may become longer, or come from a larger range.
 GROWING = {"email", "secret", "ip", *NAMES}
+# After this many failed draws, numbers of a fixed form count as used up.
+USED_UP = 30
 
 # Consonants and vowels of the scripts in which names can be made up.
 SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou"), "greek": ("βγδκλμνπρστφ", "αεηιο"),
@@ -86,17 +90,18 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
 
     Texts without personal data, NULL and empty ones included, stay as they are; other columns and
     repeated rows pass unchanged. Whoever lacks `key` cannot tell which entity a surrogate stands
-    for. An extra column named like `count_col` is replaced.
+    for. An extra column named like `count_col` is replaced. An empty table stays empty.
     """
+    other_id, drawn = free_name(docs, "id"), free_name(docs, "draws")
     mentions = store(find_entities(docs, id_col, text_col), "entities")
     redrawn = _redrawn(store(mentions.select("kind", "value").distinct(), "entities"), key)
     name = F.concat_ws(":", "kind", "value")
     draws = store(mentions.join(redrawn, ["kind", "value"]).groupBy(id_col)
                   .agg(F.map_from_entries(F.collect_set(F.struct(name, "draw"))).alias("_draws"))
-                  .withColumnRenamed(id_col, "_id"), "draws")
+                  .select(F.col(id_col).alias(other_id), F.col("_draws").alias(drawn)), "draws")
     kept = [c for c in docs.columns if c not in (text_col, count_col)]
-    rows = (docs.drop(count_col).join(draws, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")), "left")
-            .select(*[f"`{c}`" for c in kept], F.col(f"`{text_col}`").alias(text_col), "_draws"))
+    rows = (docs.drop(count_col).join(draws, F.col(f"`{id_col}`").eqNullSafe(F.col(other_id)), "left")
+            .select(*[f"`{c}`" for c in kept], F.col(f"`{text_col}`").alias(text_col), drawn))
     schema = rows.select(*[f"`{c}`" for c in kept], f"`{text_col}`", F.lit(0).alias(count_col)).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +202,12 @@ def _draw(kind: str, value: str, draw: int, key: bytes) -> str:
     """The surrogate of an entity, in the spelling-independent form.
 
     Where a surrogate is as long as its entity, there may be more entities than surrogates of that
-    length. So with every third draw the entity counts as two letters longer.
+    length. So with every third draw the entity counts as two letters longer. Numbers of a fixed form
+    get letters among their digits once so many draws have failed that their form must be used up.
     """
     random = Random(hmac.digest(key, f"{kind}:{draw}:{value}".encode(), hashlib.sha256))
+    if kind not in GROWING and draw > USED_UP:
+        return "".join(random.choice(ascii_lowercase + digits) if c.isalnum() else c for c in value)
     longer = "xx" * (draw // 3) if kind in GROWING else ""
     return GENERATORS[kind](value + longer if kind != "email" else longer + value, random)
 
@@ -251,10 +259,9 @@ def _ip(value: str, random: Random) -> str:
 
 def _card(value: str, random: Random) -> str:
     """Same network digit and length; passes the Luhn check if the original does."""
-    digits = value[0] + _alike(value[1:-1], random)
+    start = value[0] + _alike(value[1:-1], random)
     valid = _luhn(value) == 0
-    return next(digits + c for c in random.sample("0123456789", 10)
-                if (_luhn(digits + c) == 0) == valid)
+    return next(start + c for c in random.sample(digits, 10) if (_luhn(start + c) == 0) == valid)
 
 
 def _luhn(digits: str) -> int:
