@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_pairs, exact_copies, mixing, quality, queries, simhash
+from blotter.llm.columns import free_name
 from blotter.llm.storage import store
 from blotter.llm.text import word_count
 
@@ -35,20 +36,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks for; `position` is the
     moment of training, from 0 to 1, at which a row is due."""
-    mixed = mixing.mix(docs.withColumn("_words", word_count("text")), queries.SCHEDULES, "_words",
+    size = free_name(docs, "words")
+    mixed = mixing.mix(docs.withColumn(size, word_count("text")), queries.SCHEDULES, size,
                        max_repeats=queries.MAX_REPEATS)
-    return mixing.training_order(mixed).drop("_words")
+    return mixing.training_order(mixed).drop(size)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their number and whether they decode to the text. Sorted by
-    `position`, the rows are in training order."""
+    `position`, the rows are in training order. Columns of these names are replaced.
+
+    The ids are stored before they are decoded, so that an executor holds the tables of one of the two
+    at a time."""
     vocabulary = byte_pairs.read_vocabulary(spark, queries.tokenizer_file())
-    rows = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    decoded = byte_pairs.decode(byte_pairs.encode(rows, vocabulary), vocabulary, bytes_col="_bytes")
-    return (decoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("round_trip", F.sha2("_bytes", 256) == F.col("_sha256"))
-            .drop("_bytes", "_sha256"))
+    digest, decoded = free_name(docs, "sha256"), free_name(docs, "bytes")
+    rows = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    encoded = store(byte_pairs.encode(rows, vocabulary), "tokens")
+    return (byte_pairs.decode(encoded, vocabulary, bytes_col=decoded)
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+            .withColumn("round_trip", F.sha2(decoded, 256) == F.col(digest))
+            .drop(decoded, digest))
 
 
 STAGES = [
