@@ -67,22 +67,27 @@ def read_star(spark: SparkSession, target: str) -> Star:
 
 
 def register_tables(spark: SparkSession, target: str, namespace: str) -> None:
-    """Create `namespace` if missing (located at the warehouse folder, so the catalog writes
-    nothing elsewhere) and expose each of the eight tables in it as a view over its stored
-    folder, with the declared columns; the view sees every load folder as soon as it is written.
-    Only these eight names are replaced. Register again once a stream has begun to load the
-    warehouse, so that the fact's view leaves out the rows that the stream replaces."""
+    """Create `namespace` if missing (located at the warehouse folder, so the catalog writes nothing
+    elsewhere) and replace the eight tables in it, and no other, by those stored at `target`.
+
+    They are external tables: dropping one leaves its files. A table reads all load folders; after a
+    load, REFRESH TABLE makes a session see the new one. The fact of a warehouse that a stream loads is
+    a view instead, which leaves out the rows that the stream replaced; register again once the stream
+    has begun.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{target}'")
     for table, schema in S.STAR_SCHEMAS.items():
-        name = f"{namespace}.{table}"
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-            spark.sql(f"DROP TABLE {name}")
-        cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
-        rows = f"parquet.`{table_path(target, table)}` AS t"
+        name, path = f"{namespace}.{table}", table_path(target, table)
+        if spark.catalog.tableExists(name):
+            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {name}")
         if table == "fact_crime" and table_exists(spark, target, REPLACED):
-            rows += (f" LEFT ANTI JOIN parquet.`{table_path(target, REPLACED)}` AS r "
-                     f"ON t.dr_no = r.dr_no AND t.{BATCH} = r.replaced_in")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM {rows}")
+            columns = ", ".join(f"t.`{c}`" for c in schema.fieldNames())
+            spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM parquet.`{path}` AS t "
+                      f"LEFT ANTI JOIN parquet.`{table_path(target, REPLACED)}` AS r "
+                      f"ON t.dr_no = r.dr_no AND t.{BATCH} = r.replaced_in")
+        else:
+            spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
 
 
 def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
@@ -137,7 +142,9 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
     shared_dir(spark)  # large deliveries are numbered through checkpoints
-    record = delivery.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*delivery.columns))).first()
+    # A sum, since repeated rows would cancel each other out of an exclusive or.
+    hashes = F.xxhash64(*delivery.columns).cast("decimal(38,0)")
+    record = delivery.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashes) % F.lit(2**62), F.lit(0)).cast("long")).first()
     if _finished(spark, target, batch_id, tuple(record)):
         return read_star(spark, target)
     _record_load(spark, target, batch_id, tuple(record), finished=False)
