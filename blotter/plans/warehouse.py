@@ -122,7 +122,7 @@ def build_crime_warehouse(raw: DataFrame, bands: DataFrame, target: str,
 def load_delivery(delivery: DataFrame, target: str, batch_id: str,
                   on_table_written: Callable[[str], None] | None = None,
                   on_new_reports: Callable[[DataFrame], None] | None = None,
-                  versions: DataFrame | None = None) -> Star:
+                  versions: DataFrame | None = None, chosen: DataFrame | None = None) -> Star:
     """Insert-if-absent load of a later delivery into the warehouse at `target`.
 
     Dimensions grow from all delivered rows (re-sent ones included): a natural key already present
@@ -137,7 +137,9 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
     fact's input columns) after the fact is written, kept in storage for the call.
 
     With `versions` (dr_no, ingested_at and more of the stored reports), a report that landed before its
-    stored version is taken too; `on_new_reports` then finds the outdated row in column `replaced`.
+    stored version is taken too; `on_new_reports` then finds the outdated row in column `replaced`. With
+    `chosen` (the fact's input columns), the caller has decided which reports to take, and no stored
+    report is looked up.
     """
     check_schema(delivery.schema, S.RAW_SCHEMA, "delivery")
     spark = delivery.sparkSession
@@ -167,7 +169,9 @@ def load_delivery(delivery: DataFrame, target: str, batch_id: str,
         profile.unpersist()
     dims = {t: read_table(spark, target, t) for t in S.DIMENSIONS}
     small = record[0] <= BROADCAST_MAX_ROWS  # bounds the delivery's report numbers
-    if versions is None:
+    if chosen is not None:
+        reports = chosen
+    elif versions is None:
         known = read_table(spark, target, "fact_crime", exclude_batch=batch_id)
         reports = insert_if_absent(known, require_report_numbers(delivery.select(*FACT_INPUT)),
                                    ["dr_no"], ["ingested_at"], small_incoming=small)

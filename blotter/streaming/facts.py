@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter import schemas as S
 from blotter.functions import normalize_code, occurrence_date
 from blotter.plans.dimensions import AREA_COLS, build_dim_age_group
-from blotter.plans.fact import age_lookup, age_lookup_value
+from blotter.plans.fact import FACT_INPUT, age_lookup, age_lookup_value
 from blotter.plans.warehouse import load_delivery, run_concurrently
 from blotter.sinks.tables import (BATCH, REPLACED, REPLACED_SCHEMA, read_current, read_loads,
                                   read_table, replace_table, table_exists, write_batch)
+from blotter.streaming.first_versions import (REPLACED_IN, ROCKSDB, STATE_STORE, TAKEN,
+                                               mark_first_versions)
 from blotter.streaming.sources import BATCH_NAMES, batch_name, checked, raw_stream
 
 # Which raw version each fact row came from, with the natural keys it was resolved by.
@@ -78,7 +80,8 @@ def stored_versions(spark: SparkSession, target: str, batch_id: str) -> DataFram
 
 
 def load_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
-    """Load one micro-batch, recording where its new facts came from and which they replace."""
+    """Load one micro-batch, recording where its new facts came from and which they replace. Reports that
+    `mark_first_versions` has marked are taken as marked; others are compared with the stored ones."""
     spark = batch.sparkSession
     bands = read_table(spark, target, "dim_age_group")
 
@@ -88,8 +91,13 @@ def load_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
             "dr_no", F.col(f"replaced.{BATCH}").alias("replaced_in"))
         write_batch(outdated, target, REPLACED, batch_id, REPLACED_SCHEMA)
 
-    load_delivery(batch, target, batch_id, on_new_reports=record,
-                  versions=stored_versions(spark, target, batch_id))
+    if TAKEN in batch.columns:
+        replaced = F.when(F.col(REPLACED_IN).isNotNull(), F.struct(F.col(REPLACED_IN).alias(BATCH))).alias("replaced")
+        load_delivery(batch.drop(TAKEN, REPLACED_IN), target, batch_id, on_new_reports=record,
+                      chosen=batch.where(TAKEN).select(*FACT_INPUT, replaced))
+    else:
+        load_delivery(batch, target, batch_id, on_new_reports=record,
+                      versions=stored_versions(spark, target, batch_id))
 
 
 def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
@@ -99,8 +107,15 @@ def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
 
 def start_fact_load(spark: SparkSession, paths: list[str], bands: DataFrame, target: str,
                     checkpoint: str, max_files_per_trigger: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Stream report files into the star at `target`; restartable from `checkpoint`."""
+                    available_now: bool = True, keyed_state: bool = False) -> StreamingQuery:
+    """Stream report files into the star at `target`; restartable from `checkpoint`.
+
+    By default each micro-batch looks its reports up in the stored history, which suits few large
+    batches. With `keyed_state`, the stream remembers every report's earliest version instead: a batch then
+    costs the same however long the history is, but more for each of its reports. Reports that batch loads
+    stored before the first start are known to it; later batch loads into the same star are not. Keep to
+    one way for the life of a checkpoint.
+    """
     init_star(spark, bands, target)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -110,7 +125,19 @@ def start_fact_load(spark: SparkSession, paths: list[str], bands: DataFrame, tar
         finally:
             batch.unpersist()
 
-    writer = (raw_stream(spark, paths, max_files_per_trigger).writeStream
+    reports = raw_stream(spark, paths, max_files_per_trigger)
+    if keyed_state:
+        loaded = read_loads(spark, target, "fact_crime", S.FACT_CRIME).where(~F.col(BATCH).rlike(BATCH_NAMES))
+        reports = mark_first_versions(reports, loaded.select("dr_no"))
+    writer = (reports.writeStream.outputMode("update" if keyed_state else "append")
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if not keyed_state:
+        return writer.start()
+    # A stream keeps the settings with which it starts.
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, store)

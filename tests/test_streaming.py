@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from blotter import jobs
 from blotter.plans import quality
-from blotter.plans.warehouse import read_star
+from blotter.plans.warehouse import build_crime_warehouse, load_delivery, read_star
 from blotter.streaming import facts, ingest, monthly
 from blotter.streaming.ingest import read_history
 from tests.compare import normalized
@@ -125,6 +125,41 @@ def test_earliest_version_counts_in_whatever_order_files_arrive(spark, landing,
     assert found[0] == found[1]
 
 
+def _keyed(spark, target, pattern, bands, **options):
+    return facts.start_fact_load(spark, [pattern], bands, f"{target}/t", f"{target}/c",
+                                 max_files_per_trigger=1, keyed_state=True, **options)
+
+
+def _fact(star):
+    return _rows(star["fact_crime"].join(star["dim_date"], "date_key", "left")
+                 .select("dr_no", "date_occ", "vict_age", "lat"))
+
+
+def test_keyed_state_keeps_the_earliest_version_over_a_restart(spark, landing, backwards):
+    src, run = landing[1], tempfile.mkdtemp(prefix="run-")
+    bands = jobs.age_bands(spark, src)
+    first = _keyed(spark, run, backwards[0], bands, available_now=False)
+    deadline = time.time() + 240
+    while first.lastProgress is None and time.time() < deadline:
+        time.sleep(0.5)
+    first.stop()
+    _keyed(spark, run, backwards[0], bands).awaitTermination()
+    built = build_crime_warehouse(jobs.raw_reports(spark, src).unionByName(jobs.late_reports(spark, src)), bands,
+                                  tempfile.mkdtemp(prefix="run-"))
+    star = read_star(spark, f"{run}/t")
+    assert _fact(star) == _fact(built)
+    assert {r.orphan_rows for r in quality.check_referential_integrity(star).collect()} == {0}
+
+
+def test_keyed_state_knows_the_reports_that_batch_loads_stored(spark, landing):
+    src, run = landing[1], tempfile.mkdtemp(prefix="run-")
+    bands, raw, late = jobs.age_bands(spark, src), jobs.raw_reports(spark, src), jobs.late_reports(spark, src)
+    for folder in ("t", "batch"):
+        build_crime_warehouse(raw, bands, f"{run}/{folder}")
+    _keyed(spark, run, f"{src}/crime_reports_l*.parquet", bands).awaitTermination()
+    assert _fact(read_star(spark, f"{run}/t")) == _fact(load_delivery(late, f"{run}/batch", "late"))
+
+
 def test_stream_rejects_a_file_with_a_renamed_column(spark, landing):
     _, src = landing
     folder = tempfile.mkdtemp(prefix="run-")
