@@ -18,7 +18,7 @@ from blotter import schemas as S
 from blotter.operators.lookups import row_counts
 from blotter.plans import dimensions as dims
 from blotter.plans import (armed, cases, demand, hotspots, profiling, quality, reports, risk,
-                           volatility)
+                           seasons, volatility)
 from blotter.plans.fact import build_fact
 from blotter.plans.warehouse import (Star, added_by_load, build_crime_warehouse as build,
                                      load_delivery, read_star)
@@ -385,6 +385,16 @@ def division_month_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return volatility.month_matrix(_monthly(spark, source_dir))
 
 
+def seasonal_demand_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each division's monthly incidents as trend, season and remainder, ranked by the remainder."""
+    return seasons.seasonal_demand_split(_monthly(spark, source_dir))
+
+
+def demand_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The months in which a division moved to a lastingly higher or lower level than the city."""
+    return seasons.demand_level_shifts(_monthly(spark, source_dir))
+
+
 def late_report_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly counts per division before and after loading the late delivery."""
     target, after = _built_and_loaded(spark, source_dir)
@@ -454,6 +464,11 @@ def premises_volume_vs_risk(spark: SparkSession, source_dir: str, rule: str = "d
     return risk.premises_volume_vs_risk(warehouse_for(spark, source_dir), rule, min_incidents)
 
 
+def premises_risk_estimates(spark: SparkSession, source_dir: str, rule: str = "description") -> DataFrame:
+    """Weapon rate of every premises type with its uncertainty, however few incidents it has."""
+    return risk.premises_risk_estimates(warehouse_for(spark, source_dir), rule)
+
+
 def high_volume_premises(spark: SparkSession, source_dir: str,
                          min_incidents: int = 1000) -> DataFrame:
     """Premises types with more than `min_incidents` incidents."""
@@ -518,6 +533,11 @@ def shift_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.shift_demand_profile(warehouse_for(spark, source_dir))
 
 
+def plan_patrol_shifts(spark: SparkSession, source_dir: str, crews: int = 2000) -> DataFrame:
+    """A fixed number of weekly crews shared out so that the busiest has as little to do as possible."""
+    return demand.plan_patrol_shifts(warehouse_for(spark, source_dir), crews)
+
+
 def forecast_division_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected incidents per division for the latest six months and the six to come."""
     return demand.forecast_division_demand(_monthly(spark, source_dir))

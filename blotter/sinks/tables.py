@@ -10,7 +10,7 @@ a half-written folder is replaced, never appended to.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,46 @@ def clustered_fact_writer(fact: DataFrame):
     return w
 
 
+def curve_fact_writer(fact: DataFrame, keys: tuple[str, str] = ("date_key", "area_key"),
+                      bits: int = 6, files: int | None = None):
+    """Writer that lays the fact out so that range filters on either of two keys skip files.
+
+    Each key is cut into 2^bits ranges with about as many rows each, and rows are sorted by where a Hilbert
+    curve passes their two ranges. Any stretch of that curve, and so every file, stays close together in both
+    keys. A hot pair of ranges is split by date and report number. Choose this layout where filters on the area
+    alone are common; a filter on the date alone reads more files than with `clustered_fact_writer`.
+    """
+    cuts = [n / 2 ** bits for n in range(1, 2 ** bits)]
+    borders = fact.agg(*[F.percentile_approx(k, cuts, 10_000).alias(k) for k in keys]).first()
+
+    def part(key: str) -> Column:
+        inner = F.array(*[F.lit(b) for b in borders[key] or []]).cast("array<int>")
+        return F.when(F.col(key).isNull(), 0).otherwise(F.size(F.filter(inner, lambda b: b < F.col(key))))
+
+    order = ["_place", "date_key", "dr_no"]
+    placed = fact.withColumn("_place", _on_hilbert_curve(*map(part, keys), bits))
+    laid_out = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    return laid_out.sortWithinPartitions(*order).drop("_place").write
+
+
+def _on_hilbert_curve(x: Column, y: Column, bits: int) -> Column:
+    """How far along the curve that fills a square of side 2^bits the cell (x, y) lies."""
+
+    def enter(at: Column, side: Column) -> Column:
+        """Pick the quarter of the square, then turn it so that the curve enters it at the corner."""
+        right, up = (F.when(at[c].bitwiseAND(side) > 0, 1).otherwise(0) for c in ("x", "y"))
+        passed = at["passed"] + side * side * F.when(right == 1, 3 - up).otherwise(up)
+        last = F.lit(2 ** bits - 1)
+        flipped = (up == 0) & (right == 1)
+        turned = [F.when(flipped, last - at[c]).otherwise(at[c]) for c in ("x", "y")]
+        return F.struct(F.when(up == 0, turned[1]).otherwise(turned[0]).alias("x"),
+                        F.when(up == 0, turned[0]).otherwise(turned[1]).alias("y"), passed.alias("passed"))
+
+    sides = F.array(*[F.lit(2 ** bit) for bit in reversed(range(bits))])
+    start = F.struct(x.alias("x"), y.alias("y"), F.lit(0).alias("passed"))
+    return F.aggregate(sides, start, enter, lambda at: at["passed"])
+
+
 def replace_table(df: DataFrame, target: str, table: str,
                   schema: T.StructType | None = None) -> None:
     """Full refresh: replace the whole table folder with a single `batch=full` load."""

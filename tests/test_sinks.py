@@ -13,7 +13,7 @@ from blotter.__main__ import main as cli
 from blotter.functions import occurrence_date
 from blotter.operators.keys import insert_if_absent
 from blotter.sinks.export import export_tables
-from blotter.sinks.tables import clustered_fact_writer
+from blotter.sinks.tables import _on_hilbert_curve, clustered_fact_writer, curve_fact_writer
 
 
 def test_clustered_fact_files_cover_disjoint_date_ranges(spark, data_dir):
@@ -82,3 +82,23 @@ def test_command_line_build_and_job(spark, data_dir):
     out = tempfile.mkdtemp(prefix="run-") + "/out"
     cli(["job", "area_comparison", "--source-dir", src, "--out", out])
     assert spark.read.parquet(out).agg(F.round(F.sum("share"), 3)).first()[0] == 1.0
+
+
+def test_curve_layout_skips_files_for_ranges_of_either_key(spark, data_dir):
+    fact = jobs.warehouse_for(spark, f"{data_dir}/sf0.01")["fact_crime"]
+    path = tempfile.mkdtemp(prefix="run-") + "/fact"
+    curve_fact_writer(fact, files=32).parquet(path)
+    stored = spark.read.schema(S.FACT_CRIME).parquet(path)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, fact.collect()))
+    for key in ("date_key", "area_key"):
+        files = (stored.groupBy("_metadata.file_path").agg(F.min(key).alias("low"), F.max(key).alias("high")).collect())
+        cuts = fact.selectExpr(f"percentile({key}, array(0, 0.25, 0.5, 0.75, 1))").first()[0]
+        read = [sum(f.low <= high and f.high >= low for f in files if f.low is not None)
+                for low, high in zip(cuts, cuts[1:], strict=False)]
+        assert len(files) == 32 and max(read) <= 16, read
+
+
+def test_hilbert_curve_visits_neighbours_in_turn(spark):
+    cells = spark.range(256).select((F.col("id") % 16).cast("int").alias("x"), (F.col("id") / 16).cast("int").alias("y"))
+    way = [(r.x, r.y) for r in cells.orderBy(_on_hilbert_curve(F.col("x"), F.col("y"), 4)).collect()]
+    assert all(abs(a[0] - b[0]) + abs(a[1] - b[1]) == 1 for a, b in zip(way, way[1:], strict=False))
