@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from blotter import schemas as S
 from blotter.operators.lookups import row_counts
 from blotter.plans import dimensions as dims
-from blotter.plans import (armed, cases, demand, hotspots, profiling, quality, reports, risk,
-                           seasons, volatility)
+from blotter.plans import (armed, cases, corrections, demand, hotspots, profiling, quality, repeats,
+                           reports, risk, seasons, sketches, volatility)
 from blotter.plans.fact import build_fact
 from blotter.plans.warehouse import (Star, added_by_load, build_crime_warehouse as build,
                                      load_delivery, read_star)
 from blotter.session import new_run_dir, shared_dir
 from blotter.sinks.export import export_tables, flatten_star, write_copy
-from blotter.sinks.tables import BATCH, clustered_fact_writer, read_table, table_path
+from blotter.sinks.tables import BATCH, clustered_fact_writer, curve_fact_writer, read_table, table_path
 from blotter.sources.raw import read_age_bands, read_raw, table_in
 from blotter.streaming import facts as stream_facts
 from blotter.streaming import ingest as stream_ingest
@@ -204,6 +204,13 @@ def write_fact_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(S.FACT_CRIME).parquet(path)
 
 
+def write_fact_on_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact so that ranges of dates or of areas skip files; returns it read back."""
+    path = new_run_dir(spark, "fact-on-curve")
+    curve_fact_writer(warehouse_for(spark, source_dir)["fact_crime"]).parquet(path)
+    return spark.read.schema(S.FACT_CRIME).parquet(path)
+
+
 def export_star_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the flattened star as Parquet and as CSV with a header; returns the Parquet copy."""
     folder = new_run_dir(spark, "export-flat")
@@ -306,6 +313,14 @@ def assign_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:
                                        dims.build_dim_age_group(age_bands(spark, source_dir)))
 
 
+def approx_reports_from_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reports per division and year over both deliveries, from sketches per load."""
+    target = new_run_dir(spark, "sketches")
+    sketches.store_sketches(raw_reports(spark, source_dir), target, REPORTS)
+    sketches.store_sketches(late_reports(spark, source_dir), target, LATE)
+    return sketches.distinct_reports(spark, target)
+
+
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs, blank texts and invalid values per raw column, in one pass."""
     return profiling.raw_column_profile(raw_reports(spark, source_dir))
@@ -528,6 +543,21 @@ def offence_volume_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.offence_volume_ranking(warehouse_for(spark, source_dir))
 
 
+def incident_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents by year, division, offence and age group with every subtotal."""
+    return reports.incident_cube(warehouse_for(spark, source_dir))
+
+
+def crime_period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each area's offences in the latest weeks and the year so far against the periods before."""
+    return reports.crime_period_comparison(warehouse_for(spark, source_dir))
+
+
+def near_repeat_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offences for which an incident makes another nearby soon after more likely."""
+    return repeats.near_repeat_risk(warehouse_for(spark, source_dir))
+
+
 def shift_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average incidents per division, weekday and hour of the day."""
     return demand.shift_demand_profile(warehouse_for(spark, source_dir))
@@ -564,6 +594,14 @@ def case_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return cases.case_status_history(spark, target)
 
 
+def apply_report_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and load both deliveries, bring the fact up to the newest versions; returns the change log."""
+    target, _ = _built_and_loaded(spark, source_dir)
+    corrections.apply_corrections(
+        raw_reports(spark, source_dir).unionByName(late_reports(spark, source_dir)), target, "corrections")
+    return read_table(spark, target, corrections.CHANGES, schema=corrections.CHANGES_SCHEMA)
+
+
 def predict_weapon_involvement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance that a weapon is involved, for each report that the late delivery adds."""
     return armed.predict_weapon_involvement(raw_reports(spark, source_dir),

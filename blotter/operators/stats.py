@@ -22,6 +22,12 @@ def ratio(num: Column, den: Column) -> Column:
     return rounded(F.try_divide(num.cast("double"), den.cast("double")))
 
 
+def share(count: Column, total: Column) -> Column:
+    """count / total, NULL when total is 0. A quotient of two whole numbers is the same on every run, so small
+    shares keep all their digits."""
+    return F.try_divide(count.cast("double"), total.cast("double"))
+
+
 def dispersion(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group: months (row count), mean_n, volatility (sample standard deviation, NULL for one
     row) and volatility_index (coefficient of variation = volatility / mean_n)."""
@@ -45,8 +51,8 @@ def rank_desc(df: DataFrame, metric: str, name: str = "rank") -> DataFrame:
 
 
 def with_share(df: DataFrame, count_col: str, total: Column, name: str = "share") -> DataFrame:
-    """Add count / total (a scalar column, e.g. a scalar subquery) as a rounded ratio."""
-    return df.withColumn(name, ratio(F.col(count_col), total))
+    """Add count / total (a scalar column, e.g. a scalar subquery)."""
+    return df.withColumn(name, share(F.col(count_col), total))
 
 
 def filter_by_volume(df: DataFrame, volume: DataFrame, keys: Sequence[str], count_col: str,

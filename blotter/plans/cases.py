@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from blotter import schemas as S
 from blotter.functions import normalize_code
-from blotter.operators.stats import ratio
+from blotter.operators.stats import share
 from blotter.sinks.tables import read_table
 from blotter.streaming.ingest import append_versions
 
@@ -30,7 +30,7 @@ def case_outcomes_by_offence(records: DataFrame) -> DataFrame:
                                   .alias("crm_cd"), _status().alias("status"))).alias("v")))
     counts = newest.groupBy("v.crm_cd", "v.status").agg(F.count(F.lit(1)).alias("reports"))
     total = F.sum("reports").over(Window.partitionBy("crm_cd"))
-    return counts.withColumn("share", ratio(F.col("reports"), total))
+    return counts.withColumn("share", share(F.col("reports"), total))
 
 
 def load_statuses(delivery: DataFrame, target: str, load_id: str) -> None:

@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import is_weekend
-from blotter.operators.stats import rank_desc, ratio, with_share
+from blotter.functions import is_weekend, weapon_flag_code
+from blotter.operators.stats import rank_desc, ratio, share, with_share
 from blotter.plans.warehouse import Star
 
 
@@ -54,7 +54,7 @@ def district_comparison(star: Star) -> DataFrame:
     division_total = per.groupBy("area_name").agg(F.sum("n").alias("_div"))
     return (per.join(division_total, "area_name")
             .select("area", "area_name", "rpt_dist_no", F.col("n").cast("bigint").alias("incidents"),
-                    ratio(F.col("n"), F.col("_div")).alias("division_share")))
+                    share(F.col("n"), F.col("_div")).alias("division_share")))
 
 
 def weapon_usage(star: Star) -> DataFrame:
@@ -102,3 +102,51 @@ def offence_volume_ranking(star: Star) -> DataFrame:
     per = (_per_key(fact, "crime_key").join(star["dim_crime"], "crime_key")
            .select("crm_cd", "crm_cd_desc", F.col("n").cast("bigint").alias("incidents")))
     return rank_desc(with_share(per, "incidents", _total(fact)), "incidents")
+
+
+CUBE = ["year", "division", "crm_cd", "age_group_label"]
+
+
+def incident_cube(star: Star) -> DataFrame:
+    """Incidents, armed incidents and days with one, for every combination of year, division, offence and age
+    group and every subtotal. `grouped_by` names the attributes that a row is about, which tells a subtotal
+    from incidents without a date or area. The fact is reduced to counts per key before it is cubed."""
+    dims = [("dim_date", ["year"], "date_key"), ("dim_area", ["area_name"], "area_key"),
+            ("dim_crime", ["crm_cd"], "crime_key"), ("dim_age_group", ["age_group_label"], "age_group_key")]
+    flags = star["dim_weapon"].select("weapon_key", weapon_flag_code("weapon_used_cd").alias("flag"))
+    keys = [key for _, _, key in dims]
+    per = (_per_key(star["fact_crime"], *keys, "weapon_key").join(flags, "weapon_key", "left")
+           .groupBy(*keys).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.coalesce("flag", F.lit(0))).alias("armed")))
+    for table, columns, key in dims:
+        per = per.join(star[table].select(key, *columns), key, "left")
+    totals = (per.withColumnRenamed("area_name", "division").cube(*CUBE)
+              .agg(F.grouping_id().alias("_id"), F.sum("n").cast("bigint").alias("incidents"),
+                   F.sum("armed").cast("bigint").alias("armed"),
+                   F.count_distinct("date_key").alias("active_days")))
+    # The grouping id has a bit for each attribute that was summed over, the first one highest.
+    names = [F.when(F.col("_id").bitwiseAND(F.lit(8 >> i)) == 0, F.lit(c)) for i, c in enumerate(CUBE)]
+    return totals.select(F.concat_ws(",", *names).alias("grouped_by"), *CUBE, "incidents", "armed", "active_days")
+
+
+def crime_period_comparison(star: Star) -> DataFrame:
+    """Per area and offence: incidents in the latest 28 days and the 28 before, and in the year so far and the
+    same part of the year before, with the relative changes. Days count back from the latest incident."""
+    per = (_per_key(star["fact_crime"].where(F.col("date_key").isNotNull() & F.col("area_key").isNotNull()),
+                    "date_key", "area_key", "crime_key")
+           .join(star["dim_date"].select("date_key", "date_occ"), "date_key"))
+    dated = per.withColumn("_last", per.select(F.max("date_occ")).scalar())
+    day, last = F.col("date_occ"), F.col("_last")
+    year_ago = F.add_months(last, -12)
+    periods = {"last_28": (F.date_sub(last, 27), last), "prior_28": (F.date_sub(last, 55), F.date_sub(last, 28)),
+               "ytd": (F.trunc(last, "year"), last), "last_ytd": (F.trunc(year_ago, "year"), year_ago)}
+    counts = (dated.join(star["dim_area"].select("area_key", "area"), "area_key")
+              .join(star["dim_crime"].select("crime_key", "crm_cd"), "crime_key").groupBy("area", "crm_cd")
+              .agg(*[F.coalesce(F.sum(F.when(day.between(*ends), F.col("n"))), F.lit(0)).alias(name)
+                     for name, ends in periods.items()])
+              .where(F.greatest(*periods) > 0))
+
+    def change(now: str, before: str):
+        return share(F.col(now) - F.col(before), F.col(before))
+
+    return counts.select("*", change("last_28", "prior_28").alias("change_28"),
+                         change("ytd", "last_ytd").alias("change_ytd"))

@@ -3,5 +3,5 @@ WITH newest AS (
   FROM (SELECT * FROM crime_reports UNION ALL SELECT * FROM crime_reports_late) GROUP BY dr_no
 )
 SELECT v.crm_cd AS crm_cd, v.status AS status, count(*) AS reports,
-       round(count(*) / sum(count(*)) OVER (PARTITION BY v.crm_cd), 6) AS share
+       count(*) / sum(count(*)) OVER (PARTITION BY v.crm_cd) AS share
 FROM newest GROUP BY 1, 2
