@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from blotter import schemas as S
 from blotter.operators.lookups import row_counts
 from blotter.plans import dimensions as dims
-from blotter.plans import (armed, cases, corrections, demand, hotspots, profiling, quality, repeats,
-                           reports, risk, seasons, sketches, volatility)
+from blotter.plans import (armed, cases, corrections, demand, hotspots, profiling, quality, recovery,
+                           repeats, reports, risk, seasons, sketches, volatility)
 from blotter.plans.fact import build_fact
 from blotter.plans.warehouse import (Star, added_by_load, build_crime_warehouse as build,
                                      load_delivery, read_star)
@@ -321,6 +321,21 @@ def approx_reports_from_sketches(spark: SparkSession, source_dir: str) -> DataFr
     return sketches.distinct_reports(spark, target)
 
 
+def description_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each description with the usual spelling of the same words under its code."""
+    return profiling.description_spellings(raw_reports(spark, source_dir))
+
+
+def recover_missing_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing codes found from descriptions; also writes a fact that uses them."""
+    raw, star = raw_reports(spark, source_dir), warehouse_for(spark, source_dir)
+    run = new_run_dir(spark, "recovered")
+    write_copy(recovery.recover_missing_codes(raw, star), f"{run}/codes", "parquet")
+    recovered = spark.read.parquet(f"{run}/codes")
+    recovery.write_recovered_fact(raw, star, recovered, f"{run}/fact_crime")
+    return recovered
+
+
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs, blank texts and invalid values per raw column, in one pass."""
     return profiling.raw_column_profile(raw_reports(spark, source_dir))
