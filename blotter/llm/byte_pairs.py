@@ -18,7 +18,7 @@ from typing import NamedTuple
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # White space as Unicode defines it; Java's own \s covers ASCII only.
@@ -75,10 +75,11 @@ class Vocabulary(NamedTuple):
     merged: np.ndarray
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Read a rank file (base64 token and rank per line). Its size is the tokenizer's, whatever
-    the data."""
-    rows = (r.value.split() for r in spark.read.text(path).collect() if r.value.strip())
+def read_vocabulary(path: str) -> Vocabulary:
+    """Read a rank file (base64 token and rank per line) on the driver; the executors need no copy of it.
+    Its size is the tokenizer's, whatever the data."""
+    with open(path, encoding="ascii") as lines:
+        rows = [line.split() for line in lines if line.strip()]
     ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
     tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     pairs, merged = [], []

@@ -32,7 +32,7 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     """The rank file in the folder that TOKENIZER_DIR names."""
-    return f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
 
 
 def exact_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    vocabulary = byte_pairs.read_vocabulary(spark, tokenizer_file())
+    vocabulary = byte_pairs.read_vocabulary(tokenizer_file())
     encoded = byte_pairs.encode(documents(spark, source_dir).select("doc_id", "text"), vocabulary)
     return byte_pairs.decode(encoded, vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
