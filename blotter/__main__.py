@@ -1,6 +1,8 @@
 """Command line: `python -m blotter <command> ...` (or `spark-submit blotter/__main__.py ...`).
 
   build  --raw SRC --bands SRC --target DIR [--namespace NS]   full refresh of the warehouse
+  publish --raw SRC --bands SRC --store DIR [--namespace NS]   full refresh as a new version, which
+                                                               readers see whole or not at all
   load   --raw SRC --target DIR --load-id ID                   insert-if-absent load of a delivery
   job    NAME --source-dir DIR --out DIR [--format parquet]    run a named job and write its rows
          [--set NAME=VALUE ...]                                to a new folder (never replaced)
@@ -19,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from blotter import jobs
 from blotter.plans.quality import full_refresh
+from blotter.plans.versions import publish_version
 from blotter.plans.warehouse import load_delivery
 from blotter.sources.raw import read_age_bands, read_raw
 
@@ -42,6 +45,12 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--target", required=True)
     b.add_argument("--namespace")
     b.add_argument("--input-format", default="parquet")
+    p = sub.add_parser("publish")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--bands", required=True)
+    p.add_argument("--store", required=True)
+    p.add_argument("--namespace")
+    p.add_argument("--input-format", default="parquet")
     ld = sub.add_parser("load")
     ld.add_argument("--raw", required=True)
     ld.add_argument("--target", required=True)
@@ -61,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
                                  read_age_bands(spark, args.bands, args.input_format), args.target,
                                  namespace=args.namespace)
         checks.show(truncate=False)
+    elif args.command == "publish":
+        version = publish_version(read_raw(spark, args.raw, args.input_format),
+                                  read_age_bands(spark, args.bands, args.input_format), args.store, args.namespace)
+        print(f"published version {version}")
     elif args.command == "load":
         load_delivery(read_raw(spark, args.raw, args.input_format), args.target, args.load_id)
     else:

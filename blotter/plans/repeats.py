@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.stats import ratio
+from blotter.operators.stats import share
 from blotter.plans.warehouse import Star
 
 NEAR_PLACE, NEAR_DAYS = 20, 14
@@ -35,7 +35,7 @@ def near_repeat_risk(star: Star) -> DataFrame:
     n = F.col("incidents")
     expected = F.try_divide(F.col("place_pairs").cast("double") * F.col("time_pairs"), n * (n - 1) / 2)
     return found.select("crm_cd", "incidents", "place_pairs", "time_pairs", "both_pairs",
-                        expected.alias("expected"), ratio(F.col("both_pairs"), expected).alias("ratio"))
+                        expected.alias("expected"), share(F.col("both_pairs"), expected).alias("ratio"))
 
 
 def near_pairs(rows: DataFrame, group: str, limits: dict[str, int]) -> DataFrame:

@@ -10,6 +10,6 @@ on storage shared by the cluster.
 
 There is no watermark: a report may land years after it happened, or be re-sent years later,
 and must still count once in its month of occurrence, so nothing may be dropped as late. The
-"seen before" check therefore reads the stored tables (the fact, the raw history) instead of
-keeping every report number in streaming state.
+"seen before" check therefore reads the stored tables (the fact, the raw history), or, for a fact load
+with keyed state, a small state entry that every report keeps for good.
 """

@@ -48,7 +48,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     The ids are stored before they are decoded, so that an executor holds the tables of one of the two
     at a time."""
-    vocabulary = byte_pairs.read_vocabulary(spark, queries.tokenizer_file())
+    vocabulary = byte_pairs.read_vocabulary(queries.tokenizer_file())
     digest, decoded = free_name(docs, "sha256"), free_name(docs, "bytes")
     rows = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
     encoded = store(byte_pairs.encode(rows, vocabulary), "tokens")

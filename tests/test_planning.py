@@ -79,7 +79,7 @@ def test_crews_go_where_there_is_most_to_do(spark, crews):
         placed[i] += 1
     found = share_crews(spark.createDataFrame(slots, "slot int, incidents bigint"), ["slot"], crews).collect()
     assert {r.slot: r.crews for r in found} == placed
-    assert all(r.load == (round(r.incidents / r.crews, 6) if r.crews else None) for r in found)
+    assert all(r.load == (r.incidents / r.crews if r.crews else None) for r in found)
 
 
 def test_rates_are_recovered():

@@ -12,6 +12,7 @@ from blotter import schemas as S
 from blotter.__main__ import main as cli
 from blotter.functions import occurrence_date
 from blotter.operators.keys import insert_if_absent
+from blotter.plans.versions import read_version
 from blotter.sinks.export import export_tables
 from blotter.sinks.tables import _on_hilbert_curve, clustered_fact_writer, curve_fact_writer
 
@@ -80,6 +81,8 @@ def test_command_line_build_and_job(spark, data_dir):
     fact = spark.read.schema(S.FACT_CRIME).parquet(f"{target}/fact_crime")
     assert fact.count() == jobs.raw_reports(spark, src).select("dr_no").distinct().count()
     out = tempfile.mkdtemp(prefix="run-") + "/out"
+    cli(["publish", "--raw", f"{src}/crime_reports.parquet", "--bands", f"{src}/age_bands.parquet", "--store", f"{out}-store"])
+    assert read_version(spark, f"{out}-store")["dim_age_group"].count() == 8
     cli(["job", "area_comparison", "--source-dir", src, "--out", out])
     assert spark.read.parquet(out).agg(F.round(F.sum("share"), 3)).first()[0] == 1.0
 
