@@ -180,3 +180,13 @@ def test_analyses_follow_a_replaced_source(spark, data_dir):
         f"{folder}/crime_reports.parquet")
     assert {r[0] for r in jobs.area_comparison(spark, folder).collect()} == {"Renamed"}
     assert old.count() == count > 1
+
+
+def test_repeated_rows_count_in_what_a_load_id_stands_for(spark, data_dir):
+    src, target = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    build_crime_warehouse(jobs.raw_reports(spark, src).limit(50), jobs.age_bands(spark, src), target)
+    a, b, c = (jobs.late_reports(spark, src).where(f"dr_no = {r.dr_no}").limit(1)
+               for r in jobs.late_reports(spark, src).select("dr_no").distinct().orderBy("dr_no").limit(3).collect())
+    load_delivery(a.union(a).union(b), target, "late")
+    with pytest.raises(ValueError, match="another delivery"):
+        load_delivery(c.union(c).union(b), target, "late")
