@@ -169,9 +169,9 @@ def _connect() -> duckdb.DuckDBPyConnection:
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with a bounded number of bytes, one row at least."""
+    """Even slices of the batches of about GROUP_BYTES, one row at least."""
     for batch in batches:
-        step = max(1, batch.num_rows * GROUP_BYTES // max(1, batch.nbytes))
+        step = max(1, -(-batch.num_rows // max(1, round(batch.nbytes / GROUP_BYTES))))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 

@@ -72,7 +72,8 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     vocabulary = byte_pairs.read_vocabulary(tokenizer_file())
     # Stored, so that an executor holds the tables of encoding and decoding one after the other.
-    encoded = store(byte_pairs.encode(documents(spark, source_dir).select("doc_id", "text"), vocabulary), "tokens")
+    encoded = store(byte_pairs.encode(documents(spark, source_dir).select("doc_id", "text"), vocabulary), "tokens",
+                    byte_pairs.GROUP_BYTES)
     return byte_pairs.decode(encoded, vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

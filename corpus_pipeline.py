@@ -51,7 +51,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     vocabulary = byte_pairs.read_vocabulary(queries.tokenizer_file())
     digest, decoded = free_name(docs, "sha256"), free_name(docs, "bytes")
     rows = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
-    encoded = store(byte_pairs.encode(rows, vocabulary), "tokens")
+    encoded = store(byte_pairs.encode(rows, vocabulary), "tokens", byte_pairs.GROUP_BYTES)
     return (byte_pairs.decode(encoded, vocabulary, bytes_col=decoded)
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
             .withColumn("round_trip", F.sha2(decoded, 256) == F.col(digest))
