@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from blotter.operators.dedupe import first_by_key
+from blotter.operators import dedupe
+from blotter.operators.dedupe import first_by_key, first_of_repeated
 from blotter.operators.dominant import dominant_value, value_profile
 from blotter.operators.keys import assign_surrogate_keys, key_with_unknown_member
 from blotter.operators.lookups import band_lookup
@@ -45,6 +46,16 @@ def test_first_by_key_keeps_earliest_row(spark):
     assert got == [(1, 1, "a"), (2, 5, "z")]
 
 
+def test_first_of_repeated_equals_first_by_key(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(rng.choice([None, *range(60)]), rng.choice("ab"), rng.randint(0, 9), str(i)) for i in range(90)]
+    df = spark.createDataFrame(rows, "k int, g string, t int, v string")
+    want = sorted(map(str, first_by_key(df, ["k", "g"], ["t"]).collect()))
+    assert sorted(map(str, first_of_repeated(df, ["k", "g"], ["t"]).collect())) == want
+    monkeypatch.setattr(dedupe, "REPEATED_MAX", 1)
+    assert sorted(map(str, first_of_repeated(df, ["k", "g"], ["t"]).collect())) == want
+
+
 def test_unknown_member_added_after_data_unless_present(spark):
     members = spark.createDataFrame([(10, "ten"), (3, "three")], "code int, d string")
     out = key_with_unknown_member(members, "k", "code", {"code": -1, "d": "UNKNOWN"},

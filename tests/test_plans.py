@@ -52,3 +52,12 @@ def test_key_filters_reach_the_fact_scan(spark, data_dir):
         assert scan and f"EqualTo({key},3)" in scan[0]
         read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
         assert "vict_sex" not in read
+
+
+def test_reports_sent_once_are_not_shuffled(spark, data_dir):
+    plan = plan_text(jobs.dedupe_reports(spark, f"{data_dir}/sf0.001"))
+    tree = plan.split("(1) ")[0].splitlines()
+    once = next(i for i, line in enumerate(tree) if "BroadcastHashJoin LeftAnti" in line)
+    several = next(i for i, line in enumerate(tree) if "BroadcastHashJoin LeftSemi" in line)
+    assert not [line for line in tree[:once] if "Aggregate" in line or " Exchange" in line]
+    assert [line for line in tree[once:several] if " Exchange" in line]
