@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import armed, cases, demand, hotspots
+from blotter.sinks.export import write_copy
 
 DAY = [dt.datetime(2020, 1, d) for d in range(1, 9)]
 
@@ -103,3 +104,10 @@ def test_weapon_model(spark):
         assert r.probability == pytest.approx(found[r.dr_no].probability)
     nothing = armed.predict_weapon_involvement(past.limit(0), new)
     assert all(r.probability == pytest.approx(0.5) for r in nothing.collect())
+
+
+def test_weapon_model_after_an_observed_write(spark, tmp_path):
+    write_copy(spark.range(3), f"{tmp_path}/copy", "parquet")
+    past = _reports(spark, [(i, DAY[0], 1, 101, 210, 1200, 400 if i % 2 else None) for i in range(20)])
+    new = _reports(spark, [(900, DAY[1], 1, 101, 210, 1200, None)])
+    assert armed.predict_weapon_involvement(past, new).first().probability == pytest.approx(0.5, abs=0.01)
