@@ -107,7 +107,8 @@ def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
 
 def start_fact_load(spark: SparkSession, paths: list[str], bands: DataFrame, target: str,
                     checkpoint: str, max_files_per_trigger: int | None = None,
-                    available_now: bool = True, keyed_state: bool = False) -> StreamingQuery:
+                    available_now: bool = True, keyed_state: bool = False,
+                    max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Stream report files into the star at `target`; restartable from `checkpoint`.
 
     By default each micro-batch looks its reports up in the stored history, which suits few large
@@ -125,7 +126,7 @@ def start_fact_load(spark: SparkSession, paths: list[str], bands: DataFrame, tar
         finally:
             batch.unpersist()
 
-    reports = raw_stream(spark, paths, max_files_per_trigger)
+    reports = raw_stream(spark, paths, max_files_per_trigger, max_bytes_per_trigger)
     if keyed_state:
         loaded = read_loads(spark, target, "fact_crime", S.FACT_CRIME).where(~F.col(BATCH).rlike(BATCH_NAMES))
         reports = mark_first_versions(reports, loaded.select("dr_no"))
