@@ -70,12 +70,13 @@ def ingest_csv_deliveries(spark: SparkSession, paths: dict[str, str], target: st
 
 def start_raw_ingest(spark: SparkSession, paths: list[str], target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True,
+                     max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Stream report files into the raw history; restartable from `checkpoint`."""
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         append_versions(checked(batch), target, batch_name(epoch_id))
 
-    writer = (raw_stream(spark, paths, max_files_per_trigger).writeStream
+    writer = (raw_stream(spark, paths, max_files_per_trigger, max_bytes_per_trigger).writeStream
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -50,6 +50,17 @@ def test_stream_ingest_in_batches_equals_batch_ingest(spark, landing):
     assert _rows(read_history(spark, f"{run}/t")) == _rows(jobs.ingest_raw_deliveries(spark, src))
 
 
+def test_a_backlog_of_many_files_takes_few_batches(spark, landing):
+    src, folder = landing[1], tempfile.mkdtemp(prefix="run-")
+    rows = jobs.raw_reports(spark, src)
+    rows.repartition(12).write.parquet(f"{folder}/crime_reports.parquet")
+    jobs.late_reports(spark, src).write.parquet(f"{folder}/crime_reports_late.parquet")
+    history = jobs.stream_raw_ingest(spark, folder)
+    loads = {os.path.basename(os.path.dirname(f)) for f in history.inputFiles()}
+    assert 2 <= len(loads) <= 5
+    assert _rows(history) == _rows(jobs.ingest_raw_deliveries(spark, src))
+
+
 def test_stream_fact_load_does_not_depend_on_batches(spark, landing):
     pattern, src = landing
     out = []
