@@ -19,12 +19,13 @@ from blotter.operators.lookups import BROADCAST_MAX_ROWS
 from blotter.plans.fact import first_reports
 from blotter.sinks.tables import (BATCH, read_loads, read_table, replace_table, table_exists,
                                   write_batch)
-from blotter.streaming.sources import batch_name, checked, raw_stream
+from blotter.streaming.sources import FILE, batch_name, checked, raw_stream
 
 SEEN = "counted_reports"
 CELL = ["division", "year", "month"]
 _CELL_FIELDS = [T.StructField("division", T.StringType()), T.StructField("year", T.IntegerType()),
                 T.StructField("month", T.IntegerType())]
+NEEDED = ["dr_no", "ingested_at", "date_occ", "area", "area_name", "rpt_dist_no"]
 # Reports that do not count have no cell.
 SEEN_SCHEMA = T.StructType([T.StructField("dr_no", T.LongType()),
                             T.StructField("ingested_at", T.TimestampType()), *_CELL_FIELDS])
@@ -48,12 +49,11 @@ def count_arriving(batch: DataFrame, target: str, batch_id: str) -> None:
     spark = batch.sparkSession
     seen = (read_loads(spark, target, SEEN, SEEN_SCHEMA).where(F.col(BATCH) != batch_id)
             .drop(BATCH))
-    needed = ["dr_no", "ingested_at", "date_occ", "area", "area_name", "rpt_dist_no"]
     small = batch.count() <= BROADCAST_MAX_ROWS
     date = occurrence_date("date_occ")
     counts = (date.isNotNull() & F.col("area").isNotNull() & F.col("area_name").isNotNull()
               & F.col("rpt_dist_no").isNotNull())
-    placed = first_reports(batch, needed).select(
+    placed = first_reports(batch, NEEDED).select(
         "dr_no", "ingested_at", F.when(counts, F.col("area_name")).alias("division"),
         F.when(counts, F.year(date)).alias("year"), F.when(counts, F.month(date)).alias("month"))
     new = new_or_earlier(placed, seen, "dr_no", "ingested_at", small_incoming=small)
@@ -74,18 +74,19 @@ def current_counts(spark: SparkSession, target: str) -> DataFrame:
 
 def start_monthly_counts(spark: SparkSession, paths: list[str], target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Stream report files into monthly count changes; restartable from `checkpoint`."""
     init_counts(spark, target)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+        batch = batch.select(*NEEDED, FILE).persist()
         try:
             count_arriving(checked(batch), target, batch_name(epoch_id))
         finally:
             batch.unpersist()
 
-    writer = (raw_stream(spark, paths, max_files_per_trigger).writeStream
+    writer = (raw_stream(spark, paths, max_files_per_trigger, max_bytes_per_trigger).writeStream
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
