@@ -42,15 +42,21 @@ def near_pairs(rows: DataFrame, group: str, limits: dict[str, int]) -> DataFrame
     """Per `group`: the unordered pairs among its `n` incidents per row that differ by at most the given
     number in each column.
 
-    Rows of equal values are counted together first, so a busy spot is one row. The rest meet in bins just
-    wider than the limits: each row joins its own bin and, of every two neighbours, one.
+    Rows of equal values are counted together first, so a busy spot is one row. The rest meet in bins twice
+    as wide as the limits: each row joins its own bin and, of every two neighbours, one, if that is near enough.
     """
     columns = list(limits)
     counts = rows.groupBy(group, *columns).agg(F.sum("n").alias("n"))
-    bins = [F.floor(F.col(c) / (limits[c] + 1)).cast("int") for c in columns]
+    widths = {c: 2 * (limits[c] + 1) for c in columns}
+    bins = [F.floor(F.col(c) / widths[c]).cast("int") for c in columns]
     ahead = [step for step in product((-1, 0, 1), repeat=len(columns)) if step >= (0,) * len(columns)]
     steps = F.explode(F.array(*[F.array(*map(F.lit, step)) for step in ahead])).alias("step")
-    left = counts.select("*", steps, *[b.alias(f"_{c}") for b, c in zip(bins, columns, strict=True)]).select(
+    reached = F.lit(True)
+    for i, c in enumerate(columns):
+        step, place = F.col("step")[i], F.pmod(F.col(c), F.lit(widths[c]))
+        reached &= ((step == 0) | ((step < 0) & (place < limits[c]))
+                    | ((step > 0) & (place >= widths[c] - limits[c])))
+    left = counts.select("*", steps, *[b.alias(f"_{c}") for b, c in zip(bins, columns, strict=True)]).where(reached).select(
         group, "n", *columns, (F.array_max(F.transform("step", F.abs)) == 0).alias("own"),
         *[(F.col(f"_{c}") + F.col("step")[i]).alias(f"_{c}") for i, c in enumerate(columns)])
     right = counts.select(F.col(group).alias("_group"), F.col("n").alias("_n"),
