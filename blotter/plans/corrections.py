@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schemas as S
+from blotter.operators.dedupe import repeated_keys, with_keys
 from blotter.plans.fact import FACT_INPUT, resolve_keys
 from blotter.sinks.tables import (BATCH, REPLACED, REPLACED_SCHEMA, conform, read_loads, read_table,
                                   table_exists, write_batch)
@@ -59,6 +60,10 @@ def apply_corrections(records: DataFrame, target: str, load_id: str) -> None:
     this id or another, changes nothing. Compares only reports that were re-sent with the stored fact.
     """
     spark = records.sparkSession
+    # Only reports with several rows can have changed; all others are neither shuffled nor compared.
+    sent_again = repeated_keys(records, ["dr_no"])
+    if sent_again is not None:
+        records = with_keys(records, ["dr_no"], sent_again)
     write_batch(report_changes(records), target, CHANGES, load_id, CHANGES_SCHEMA)
 
     others = [c for c in FACT_INPUT if c not in ("dr_no", "ingested_at")]
@@ -72,6 +77,8 @@ def apply_corrections(records: DataFrame, target: str, load_id: str) -> None:
     if table_exists(spark, target, REPLACED):
         gone = read_loads(spark, target, REPLACED, REPLACED_SCHEMA).where(F.col(BATCH) != load_id)
         stored = stored.join(gone.select("dr_no", F.col("replaced_in").alias(BATCH)), ["dr_no", BATCH], "left_anti")
+    if sent_again is not None:
+        stored = with_keys(stored, ["dr_no"], sent_again)
     values = [c for c in S.FACT_CRIME.fieldNames() if c != "dr_no"]
     outdated = rows.join(stored.select("dr_no", F.struct(*values).alias("old"), BATCH), "dr_no").where(
         ~F.struct(*values).eqNullSafe(F.col("old"))).persist()
