@@ -14,8 +14,8 @@ from blotter.sources.raw import SchemaMismatch
 # Stands for a quoted empty field while reading; an unquoted one is NULL.
 EMPTY = "\u0001empty\u0001"
 # Quotes inside a text are doubled, backslashes mean nothing, and a quoted text may hold line breaks.
-# A file is therefore read by one task; deliver large tables as many files.
-FORMAT = {"header": True, "enforceSchema": False, "multiLine": True, "quote": '"', "escape": '"',
+# A file with such a text is read by one task; all other files are read in pieces (see `_layouts`).
+FORMAT = {"header": True, "enforceSchema": False, "quote": '"', "escape": '"',
           "nullValue": "", "emptyValue": EMPTY, "mode": "PERMISSIVE",
           "columnNameOfCorruptRecord": "_record"}
 
@@ -27,22 +27,37 @@ class Delivery(NamedTuple):
     rejected: DataFrame
 
 
-def _headers(spark: SparkSession, path: str, declared: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files under `path` by the column names of their header, in the header's order. Only file
-    names and headers reach the Spark driver."""
+def _holds_whole_records(line: Column) -> Column:
+    """Whether a line that starts with a record also ends with one, read the same with or without its
+    neighbours: every quote in it belongs to a field quoted from end to end."""
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), r'(^|,)"[^"]*+"(?=,|\z)', "$1")
+    blank = (line != "") & ~F.rlike(line, F.lit(r"[^\x00-\x20]"))  # a record only where lines aren't read alone
+    return ~F.contains(unquoted, F.lit('"')) & ~F.contains(line, F.lit("\r")) & ~blank
+
+
+def _layouts(spark: SparkSession, path: str, declared: list[str]) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The files under `path` by the column names of their header, in the header's order, and by whether
+    a text in them may go on over a line break. Only file names and headers reach the Spark driver."""
     files = {r.path for r in spark.read.format("binaryFile").load(path).where("length > 0")
              .select("path").collect()}
-    plain = F.regexp_replace("value", '["\\r\\uFEFF]', "")
+    value = F.col("value")
+    plain = F.regexp_replace(F.substring_index(value, "\r", 1), '["\\uFEFF]', "")
     names = F.transform(F.split(plain, ","), lambda name: F.trim(name))
-    found = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), names.alias("names"))
-             .where(F.size(F.array_except(F.lit(declared), "names")) == 0).distinct().collect())
-    by_header: dict[tuple[str, ...], list[str]] = {}
+    header = F.when(F.contains(value, F.lit(declared[0])) & (F.size(F.array_except(F.lit(declared), names)) == 0), names)
+    returns = F.endswith(value, F.lit("\r"))
+    line = F.when(returns, F.expr("left(value, length(value) - 1)")).otherwise(value)
+    found = (spark.read.text(path, lineSep="\n").groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.collect_set(header).alias("headers"),
+                  (F.bool_and(_holds_whole_records(line)) & (F.min(returns) == F.max(returns))).alias("by_line"))
+             .where(F.size("headers") > 0).collect())
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for row in found:
-        by_header.setdefault(tuple(row.names), []).append(row.file)
-    lacking = len(files) - sum(map(len, by_header.values()))
+        for names_found in row.headers:
+            layouts.setdefault((tuple(names_found), not row.by_line), []).append(row.file)
+    lacking = len(files) - len(found)
     if lacking:
         raise SchemaMismatch(f"{path}: {lacking} of {len(files)} files lack a declared column")
-    return by_header
+    return layouts
 
 
 def _typed(field: T.StructField) -> Column:
@@ -60,9 +75,9 @@ def read_csv_delivery(spark: SparkSession, path: str, schema: T.StructType = S.R
     """
     declared = schema.fieldNames()
     parts = []
-    for header, files in _headers(spark, path, declared).items():
+    for (header, multi_line), files in _layouts(spark, path, declared).items():
         texts = T.StructType([T.StructField(c, T.StringType()) for c in (*header, "_record")])
-        parts.append(spark.read.options(**FORMAT).schema(texts).csv(files)
+        parts.append(spark.read.options(**FORMAT, multiLine=multi_line).schema(texts).csv(files)
                      .select(*declared, "_record", F.col("_metadata.file_path").alias("file")))
     if not parts:
         empty = spark.createDataFrame([], schema)

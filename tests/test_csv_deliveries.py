@@ -55,3 +55,27 @@ def test_time_zone_of_a_timestamp_counts(spark, tmp_path):
     found = _read(spark, tmp_path, a="dr_no,area,status,ingested_at\n1,7,IC,2020-01-01T02:00:00+02:00\n")
     seconds = found.rows.selectExpr("unix_seconds(ingested_at) AS s").first().s
     assert seconds == dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc).timestamp()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_is_read_in_pieces(spark, tmp_path, end):
+    lines = ["dr_no,status,area,ingested_at", *[f'{n},"a, ""b""",7,{TIME}' for n in range(20_000)]]
+    (tmp_path / "a.csv").write_bytes((end.join(lines) + end).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        found = read_csv_delivery(spark, f"file://{tmp_path}", SCHEMA)
+        assert found.rows.rdd.getNumPartitions() > 4
+        assert found.rows.where("status = 'a, \"b\"' AND area = 7").distinct().count() == 20_000
+        assert found.rejected.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text", ['"x\n2,y,7,z"', '"x\r2,y,7,z"', '"""\n"""', '"\n\n"', '","",\n"', "x\ry"])
+def test_a_line_break_never_cuts_a_text(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_bytes(f"dr_no,status,area,ingested_at\n1,{text},7,{TIME}\n3,,7,{TIME}\n".encode())
+    found = read_csv_delivery(spark, f"file://{tmp_path}", SCHEMA)
+    kept = text[1:-1].replace('""', '"') if text.startswith('"') else text
+    assert {(r.dr_no, r.status) for r in found.rows.collect()} == {(1, kept), (3, None)}
+    assert found.rejected.count() == 0
